@@ -8,16 +8,28 @@ session's checkpoint root and returns what it wrote, read back.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from taximeter.operators import marts
+from taximeter.operators import analysis, dashboards, feed, marts, metrics, quality, reconciliation
 from taximeter.operators.staging import load_counts as count_load
 from taximeter.operators.staging import stage_trips as stage
+from taximeter.plans import loading, refresh
 from taximeter.plans.staging import read_staging, write_staging
-from taximeter.schemas import MART_KEYS, MART_SCHEMAS
+from taximeter.schemas import FACT_COLUMNS, MART_KEYS, MART_SCHEMAS
 from taximeter.session import fresh_folder
-from taximeter.sinks.store import KeyedTable
-from taximeter.sources import tables
+from taximeter.sinks import jdbc
+from taximeter.sinks.exports import write_report
+from taximeter.sinks.store import KeyedTable, VersionedTable
+from taximeter.sources import landing, tables
+from taximeter.streaming import ingest
+
+# Reports carry this time so that reruns write identical files.
+REPORT_TIME = datetime(2026, 5, 15, 0, 0, 0)
+# Landed page files per streaming micro-batch.
+STREAM_FILES_PER_BATCH = 8
 
 
 def staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +41,7 @@ def _keyed_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     build = marts.MART_BUILDERS[name](staged(spark, folder))
     table = KeyedTable(spark, fresh_folder(spark, name), MART_KEYS[name], MART_SCHEMAS[name])
     table.upsert(build)
-    return table.read()
+    return table.read().select(*MART_SCHEMAS[name].fieldNames())
 
 
 def stage_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +78,337 @@ def payment_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return marts.daily_outliers(staged(spark, folder))
+
+
+# -- quality -------------------------------------------------------------------------
+def _measures(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quality_measures(staged(spark, folder))
+
+
+def check_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_nulls(_measures(spark, folder))
+
+
+def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_non_negative(_measures(spark, folder))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique(_measures(spark, folder))
+
+
+def check_temporal(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_temporal(_measures(spark, folder))
+
+
+def check_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_outliers(_measures(spark, folder))
+
+
+def check_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_totals(_measures(spark, folder))
+
+
+def check_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    start, end = refresh.quality_bounds(tables.fetch_runs(spark, folder))
+    return quality.check_date_range(_measures(spark, folder), start, end)
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the seven checks in one scan, write the JSON report, return the verdicts."""
+    start, end = refresh.quality_bounds(tables.fetch_runs(spark, folder))
+    measures = _measures(spark, folder)
+    out = fresh_folder(spark, "quality")
+    document = quality.report_document(measures, start, end, REPORT_TIME)
+    write_report(document, out)
+    return quality.quality_report(measures, start, end)
+
+
+def surcharge_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.surcharge_mismatch(staged(spark, folder))
+
+
+def surcharge_overshoot(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.surcharge_overshoot(staged(spark, folder))
+
+
+def residual_top10(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.residual_top10(staged(spark, folder))
+
+
+# -- metrics ---------------------------------------------------------------------------
+def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.total_revenue(staged(spark, folder))
+
+
+def total_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.total_trips(staged(spark, folder))
+
+
+def avg_fare(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.avg_fare(staged(spark, folder))
+
+
+def active_taxis(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.active_taxis(staged(spark, folder))
+
+
+def total_tips(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.total_tips(staged(spark, folder))
+
+
+def outlier_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.outlier_rate(staged(spark, folder))
+
+
+def trips_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.trips_by_hour(marts.hourly_kpis(staged(spark, folder)))
+
+
+def trips_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.trips_by_weekday(marts.hourly_kpis(staged(spark, folder)))
+
+
+def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.payment_mix(marts.payment_kpis(staged(spark, folder)))
+
+
+def revenue_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.revenue_by_company(marts.payment_kpis(staged(spark, folder)))
+
+
+def revenue_by_pickup(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.revenue_by_pickup(marts.zone_kpis(staged(spark, folder)))
+
+
+def trips_by_dropoff(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.trips_by_dropoff(marts.zone_kpis(staged(spark, folder)))
+
+
+# -- dashboards --------------------------------------------------------------------------
+def scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.scorecard(staged(spark, folder))
+
+
+def daily_series(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.daily_series(staged(spark, folder))
+
+
+def revenue_components(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.revenue_components(marts.daily_kpis(staged(spark, folder)))
+
+
+def revenue_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.revenue_drivers(marts.daily_kpis(staged(spark, folder)))
+
+
+def demand_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.demand_heatmap(marts.hourly_kpis(staged(spark, folder)))
+
+
+def company_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.company_payment_mix(marts.payment_kpis(staged(spark, folder)))
+
+
+def zone_map(spark: SparkSession, folder: str) -> DataFrame:
+    trips = staged(spark, folder)
+    return dashboards.zone_map(marts.zone_kpis(trips), marts.zone_coords(trips))
+
+
+def zone_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.zone_balance(marts.zone_kpis(staged(spark, folder)))
+
+
+def zone_geo_join(spark: SparkSession, folder: str) -> DataFrame:
+    trips = staged(spark, folder)
+    return dashboards.zone_geo_join(marts.zone_kpis(trips), marts.zone_coords(trips))
+
+
+def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    trips = staged(spark, folder)
+    return dashboards.mart_reconciliation(marts.daily_kpis(trips), marts.hourly_kpis(trips))
+
+
+# -- analyses ----------------------------------------------------------------------------
+def taxi_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.taxi_daily_activity(staged(spark, folder))
+
+
+def approx_active_taxis(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.approx_active_taxis(staged(spark, folder))
+
+
+def fare_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.fare_percentiles(staged(spark, folder))
+
+
+def fare_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.fare_regression(staged(spark, folder))
+
+
+def company_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.company_variants(staged(spark, folder))
+
+
+def complete_window(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.complete_window(staged(spark, folder))
+
+
+def revised_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.revised_trips(tables.trip_records(spark, folder))
+
+
+def run_delivery_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.run_delivery_profile(tables.trip_records(spark, folder), tables.fetch_runs(spark, folder))
+
+
+def reject_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the rejected records with their rule to a quarantine table; return it."""
+    rejected = feed.reject_invalid_records(tables.trip_records(spark, folder))
+    quarantine = VersionedTable(spark, fresh_folder(spark, "quarantine"))
+    quarantine.write_version(rejected)
+    return quarantine.read()
+
+
+# -- loads -------------------------------------------------------------------------------
+def load_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Seed the fact table with stored trips, insert new staged trips, return the table."""
+    table = loading.fact_table(spark, fresh_folder(spark, "fact_trips"))
+    loading.seed_facts(table, tables.stored_trips(spark, folder))
+    loading.load_facts(table, staged(spark, folder))
+    return table.read().select(*FACT_COLUMNS)
+
+
+def stored_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.stored_key_conflicts(tables.stored_trips(spark, folder), staged(spark, folder))
+
+
+def _incremental(spark: SparkSession, folder: str, refresh_marts: bool = True) -> loading.IncrementalLoad:
+    load = loading.IncrementalLoad(
+        spark,
+        tables.trip_records(spark, folder),
+        tables.fetch_runs(spark, folder),
+        tables.stored_trips(spark, folder),
+        fresh_folder(spark, "incremental"),
+        refresh_marts=refresh_marts,
+    )
+    load.run()
+    return load
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _incremental(spark, folder).facts()
+
+
+def run_bookmarks(spark: SparkSession, folder: str) -> DataFrame:
+    reports = _incremental(spark, folder, refresh_marts=False).reports()
+    return spark.createDataFrame([r.__dict__ for r in reports], loading.PROGRESS_SCHEMA)
+
+
+def fact_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.daily_kpis(_incremental(spark, folder, refresh_marts=False).facts())
+
+
+def lookback_losses(spark: SparkSession, folder: str) -> DataFrame:
+    records = tables.trip_records(spark, folder)
+    facts = _incremental(spark, folder, refresh_marts=False).facts()
+    return loading.lookback_losses(records, tables.stored_trips(spark, folder), facts)
+
+
+def incremental_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the incremental load in short sessions that each stop early, until done.
+
+    Every session is a new loader that knows only what the previous ones left
+    in the work folder; one session is also cut off in the middle of a run.
+    """
+    workdir = fresh_folder(spark, "incremental-restart")
+    args = (
+        tables.trip_records(spark, folder),
+        tables.fetch_runs(spark, folder),
+        tables.stored_trips(spark, folder),
+        workdir,
+    )
+    loading.IncrementalLoad(spark, *args).interrupted_run(stop_before_progress=3)
+    while loading.IncrementalLoad(spark, *args).run(max_runs=5):
+        pass
+    return loading.IncrementalLoad(spark, *args).facts()
+
+
+def upsert_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    table = KeyedTable(spark, fresh_folder(spark, "daily_by_run"), MART_KEYS["daily_kpis"], MART_SCHEMAS["daily_kpis"])
+    loading.upsert_daily_by_run(
+        tables.trip_records(spark, folder),
+        tables.fetch_runs(spark, folder),
+        table,
+        fresh_folder(spark, "daily-builds"),
+    )
+    return table.read().select(*MART_SCHEMAS["daily_kpis"].fieldNames())
+
+
+def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.refresh_marts(spark, staged(spark, folder), fresh_folder(spark, "marts"))
+
+
+def export_marts(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_folder(spark, "marts")
+    refresh.refresh_marts(spark, staged(spark, folder), root)
+    return refresh.export_marts(spark, root, fresh_folder(spark, "exports"))
+
+
+def run_all(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.run_all(
+        spark,
+        tables.trip_records(spark, folder),
+        tables.stored_trips(spark, folder),
+        tables.fetch_runs(spark, folder),
+        fresh_folder(spark, "run-all"),
+        REPORT_TIME,
+    )
+
+
+# -- sources and sinks -----------------------------------------------------------------
+def raw_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every record as JSON Lines per run and page, then read the landing back."""
+    target = fresh_folder(spark, "landing")
+    landing.land_records(tables.trip_records(spark, folder), target)
+    return landing.read_landing(spark, target)
+
+
+def jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write daily_kpis to an in-process Derby database in batches and read it back.
+
+    The in-memory database lives in this JVM, so this job suits local mode; on a
+    cluster pass a shared database URL to ``sinks.jdbc``.
+    """
+    url = f"jdbc:derby:memory:{fresh_folder(spark, 'db').rsplit('/', 1)[-1].replace('-', '_')};create=true"
+    schema = MART_SCHEMAS["daily_kpis"]
+    jdbc.create_keyed_table(spark, url, "daily_kpis", schema, MART_KEYS["daily_kpis"])
+    jdbc.write_table(marts.daily_kpis(staged(spark, folder)), url, "daily_kpis")
+    back = jdbc.read_table(spark, url, "daily_kpis")
+    return back.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def _landed_by_run(spark: SparkSession, folder: str) -> str:
+    """Land the records run by run, so that a file stream meets them in run order."""
+    target = fresh_folder(spark, "landing")
+    records = tables.trip_records(spark, folder)
+    runs = [r[0] for r in tables.fetch_runs(spark, folder).select("run_id").orderBy("run_id").collect()]
+    for run_id in runs:
+        landing.append_records(records.where(F.col("run_id") == run_id), target)
+    return target
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    landed = _landed_by_run(spark, folder)
+    work = fresh_folder(spark, "stream-ingest")
+    merger = ingest.FactStream(spark, work, tables.stored_trips(spark, folder))
+    ingest.run_stream(landing.stream_landing(spark, landed, STREAM_FILES_PER_BATCH), merger.merge, f"{work}/checkpoint")
+    return merger.facts()
+
+
+def stream_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    landed = _landed_by_run(spark, folder)
+    work = fresh_folder(spark, "stream-daily")
+    merger = ingest.DailyKpisStream(spark, work)
+    ingest.run_stream(landing.stream_landing(spark, landed, STREAM_FILES_PER_BATCH), merger.merge, f"{work}/checkpoint")
+    return merger.table()

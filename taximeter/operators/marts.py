@@ -41,9 +41,9 @@ def taxi_count(condition: Column | None = None) -> Column:
 
 
 def money_total(name: str, condition: Column | None = None) -> Column:
-    """Exact decimal sum of a money column; 0 when no value is non-null."""
+    """Exact decimal sum of a money column as decimal(20,2); 0 when no value is non-null."""
     value = F.col(name) if condition is None else F.when(condition, F.col(name))
-    return F.coalesce(F.sum(value), F.lit(0).cast(MONEY_SUM))
+    return F.coalesce(F.sum(value), F.lit(0)).cast(MONEY_SUM)
 
 
 def whole_total(name: str, condition: Column | None = None) -> Column:
@@ -56,16 +56,17 @@ def double_total(name: str, condition: Column | None = None) -> Column:
     return F.coalesce(F.sum(value), F.lit(0.0))
 
 
-def daily_kpis(trips: DataFrame) -> DataFrame:
+def daily_kpis(trips: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per date: clean-trip totals plus the date's outlier count over all rows.
 
     One fused aggregate replaces a clean aggregate joined to an outlier count;
     dates whose rows are all outliers are then dropped, as a join would.
+    ``by`` adds leading group columns, e.g. one daily table per fetch run.
     """
     c = clean()
     return (
         trips.where(F.col("trip_date").isNotNull())
-        .groupBy("trip_date")
+        .groupBy(*(by or []), "trip_date")
         .agg(
             trip_count(c).alias("total_trips"),
             taxi_count(c).alias("active_taxis"),

@@ -1,9 +1,10 @@
 """DuckDB SQL that states what some jobs return, used to test the Spark plans.
 
-Each ``<name>.sql`` file is written against two common views: ``typed`` (the
-first record of each trip, parsed, in ``staged_trips.sql``) and ``staged``
-(with derived columns, in ``staged_derived.sql``), plus the landed tables
-under their own names. ``statement(name)`` returns one self-contained
+Each ``<name>.sql`` file is written against common views: ``parsed`` (every
+landed record typed, in ``parsed_records.sql``), ``typed`` (the first record
+of each trip, in ``staged_trips.sql``), ``staged`` (with
+derived columns, in ``staged_derived.sql``), the five marts under their own
+names, and the landed tables. ``statement(name)`` returns one self-contained
 statement that DuckDB can run over the landed tables alone.
 """
 
@@ -12,7 +13,8 @@ from __future__ import annotations
 from pathlib import Path
 
 HERE = Path(__file__).parent
-COMMON = ("staged_trips", "staged_derived")
+COMMON = ("parsed_records", "staged_trips", "staged_derived")
+MARTS = ("daily_kpis", "hourly_kpis", "zone_kpis", "zone_coords", "payment_kpis")
 
 
 def text(name: str) -> str:
@@ -23,10 +25,16 @@ def names() -> list[str]:
     return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in COMMON)
 
 
+def _views() -> str:
+    views = [
+        f"parsed AS (\n{text('parsed_records')}\n)",
+        f"typed AS (\n{text('staged_trips')}\n)",
+        f"staged AS (\n{text('staged_derived')}\n)",
+    ]
+    views += [f"{m} AS (\n{text(m)}\n)" for m in MARTS]
+    return ",\n".join(views)
+
+
 def statement(name: str) -> str:
     """The named query as one DuckDB statement over the landed tables."""
-    return (
-        f"WITH typed AS (\n{text('staged_trips')}\n),\n"
-        f"staged AS (\n{text('staged_derived')}\n)\n"
-        f"SELECT * FROM (\n{text(name)}\n) AS result"
-    )
+    return f"WITH {_views()}\nSELECT * FROM (\n{text(name)}\n) AS result"

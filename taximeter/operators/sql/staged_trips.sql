@@ -1,42 +1,8 @@
--- Staging rows in DuckDB: the first record of each trip_id by run_id, page,
--- pos (NULL ids form one key), typed with the same guards as the Spark parse.
-SELECT
-    trip_id,
-    taxi_id,
-    CASE WHEN regexp_full_match(trip_start_timestamp, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?')
-         THEN try_cast(trip_start_timestamp AS TIMESTAMP) END AS trip_start_timestamp,
-    CASE WHEN regexp_full_match(trip_end_timestamp, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?')
-         THEN try_cast(trip_end_timestamp AS TIMESTAMP) END AS trip_end_timestamp,
-    CASE WHEN s_seconds = floor(s_seconds) AND abs(s_seconds) < 2147483648 THEN CAST(s_seconds AS INTEGER) END AS trip_seconds,
-    trip_miles,
-    CASE WHEN s_pickup = floor(s_pickup) AND abs(s_pickup) < 2147483648 THEN CAST(s_pickup AS INTEGER) END AS pickup_community_area,
-    CASE WHEN s_dropoff = floor(s_dropoff) AND abs(s_dropoff) < 2147483648 THEN CAST(s_dropoff AS INTEGER) END AS dropoff_community_area,
-    fare, tips, tolls, extras, trip_total,
-    payment_type,
-    company,
-    pickup_centroid_latitude, pickup_centroid_longitude,
-    dropoff_centroid_latitude, dropoff_centroid_longitude,
-    pickup_census_tract, dropoff_census_tract
+-- Staging rows before derivation: the first typed record of each trip_id by
+-- run_id, page, pos (NULL ids form one key).
+SELECT trip_id, taxi_id, trip_start_timestamp, trip_end_timestamp, trip_seconds, trip_miles, pickup_community_area, dropoff_community_area, fare, tips, tolls, extras, trip_total, payment_type, company, pickup_centroid_latitude, pickup_centroid_longitude, dropoff_centroid_latitude, dropoff_centroid_longitude, pickup_census_tract, dropoff_census_tract
 FROM (
-    SELECT
-        trip_id, taxi_id, trip_start_timestamp, trip_end_timestamp, payment_type, company,
-        pickup_census_tract, dropoff_census_tract,
-        CASE WHEN regexp_full_match(trip_seconds, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN try_cast(trim(trip_seconds) AS DOUBLE) END AS s_seconds,
-        CASE WHEN regexp_full_match(pickup_community_area, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN try_cast(trim(pickup_community_area) AS DOUBLE) END AS s_pickup,
-        CASE WHEN regexp_full_match(dropoff_community_area, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN try_cast(trim(dropoff_community_area) AS DOUBLE) END AS s_dropoff,
-        CASE WHEN regexp_full_match(trip_miles, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN try_cast(trim(trip_miles) AS DOUBLE) END AS trip_miles,
-        CASE WHEN regexp_full_match(pickup_centroid_latitude, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN try_cast(trim(pickup_centroid_latitude) AS DOUBLE) END AS pickup_centroid_latitude,
-        CASE WHEN regexp_full_match(pickup_centroid_longitude, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN try_cast(trim(pickup_centroid_longitude) AS DOUBLE) END AS pickup_centroid_longitude,
-        CASE WHEN regexp_full_match(dropoff_centroid_latitude, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN try_cast(trim(dropoff_centroid_latitude) AS DOUBLE) END AS dropoff_centroid_latitude,
-        CASE WHEN regexp_full_match(dropoff_centroid_longitude, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN try_cast(trim(dropoff_centroid_longitude) AS DOUBLE) END AS dropoff_centroid_longitude,
-        CASE WHEN regexp_full_match(fare, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN try_cast(trim(fare) AS DECIMAL(10,2)) END AS fare,
-        CASE WHEN regexp_full_match(tips, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN try_cast(trim(tips) AS DECIMAL(10,2)) END AS tips,
-        CASE WHEN regexp_full_match(tolls, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN try_cast(trim(tolls) AS DECIMAL(10,2)) END AS tolls,
-        CASE WHEN regexp_full_match(extras, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN try_cast(trim(extras) AS DECIMAL(10,2)) END AS extras,
-        CASE WHEN regexp_full_match(trip_total, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN try_cast(trim(trip_total) AS DECIMAL(10,2)) END AS trip_total
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY run_id, page, pos) AS feed_rank
-        FROM trip_records
-    ) ranked
-    WHERE feed_rank = 1
-) parsed
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY run_id, page, pos) AS feed_rank
+    FROM parsed
+) ranked
+WHERE feed_rank = 1

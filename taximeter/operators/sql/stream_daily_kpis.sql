@@ -1,0 +1,2 @@
+-- The daily table once every streamed record has arrived.
+SELECT * FROM daily_kpis

@@ -82,12 +82,15 @@ def with_derived(trips: DataFrame, **limits) -> DataFrame:
     )
 
 
-def first_per_trip(records: DataFrame, key: str = "trip_id", order: list[str] = FEED_ORDER) -> DataFrame:
-    """Keep the first row of each key in ``order``; all NULL keys form one key.
+def first_per_trip(
+    records: DataFrame, key: list[str] | None = None, order: list[str] = FEED_ORDER
+) -> DataFrame:
+    """Keep the first row of each key (default ``trip_id``) in ``order``.
 
-    Rows tied on the whole order are copies of one record, so any of them will do.
+    All NULL keys form one key. Rows tied on the whole order are copies of one
+    record, so any of them will do.
     """
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*(key or ["trip_id"])).orderBy(*order))
     return records.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -98,15 +101,18 @@ def staging_order(staged: DataFrame) -> DataFrame:
     return staged.select(*head, *tail)
 
 
-def stage_trips(records: DataFrame, **limits) -> DataFrame:
+def stage_trips(records: DataFrame, within: list[str] | None = None, **limits) -> DataFrame:
     """Landed records to one typed staging row per trip, the first in feed order.
 
     Deduplication runs on the raw text (``trip_id`` is not parsed), so only the
-    kept record of each trip is parsed.
+    kept record of each trip is parsed. ``within`` names columns that scope the
+    deduplication (``["run_id"]`` stages each run on its own); they are kept last.
     """
-    firsts = first_per_trip(drop_geojson(records))
-    staged = with_derived(type_trips(firsts), **limits)
-    return staging_order(staged.drop(*[c for c in LANDING_COLUMNS if c in staged.columns]))
+    within = list(within or [])
+    firsts = first_per_trip(drop_geojson(records), key=[*within, "trip_id"])
+    staged = with_derived(type_trips(firsts, keep=within), **limits)
+    landing = [c for c in LANDING_COLUMNS if c in staged.columns and c not in within]
+    return staging_order(staged.drop(*landing))
 
 
 def load_counts(records: DataFrame, staged: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from taximeter.operators.staging import stage_trips
 from taximeter.sources.tables import require_rows
 from taximeter.schemas import STAGING_SCHEMA
+from taximeter.sinks.store import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -37,10 +38,10 @@ class StagingCounts:
 
 
 def write_staging(records: DataFrame, target: str, **limits) -> StagingCounts:
-    """Stage ``records`` into ``target`` (replacing it), partitioned by trip_date.
+    """Stage ``records`` as the new version of the staging table at ``target``.
 
-    Fails before writing anything when there are no records, so an empty feed
-    never wipes out earlier staging.
+    The version is partitioned by trip_date and replaces earlier staging for
+    every later reader. Fails before writing anything when there are no records.
     """
     require_rows(records, "trip records")
     read_obs = Observation("records_read")
@@ -51,7 +52,7 @@ def write_staging(records: DataFrame, target: str, **limits) -> StagingCounts:
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum("is_outlier"), F.lit(0)).alias("outliers"),
     )
-    staged.write.mode("overwrite").partitionBy("trip_date").parquet(target)
+    VersionedTable(records.sparkSession, target).write_version(staged, partition_by=["trip_date"])
     kept = kept_obs.get
     return StagingCounts(
         rows_read=int(read_obs.get["n"]),
@@ -61,6 +62,8 @@ def write_staging(records: DataFrame, target: str, **limits) -> StagingCounts:
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    """Read staging back in staging column order; fails if it is missing."""
-    staged = spark.read.schema(STAGING_SCHEMA).parquet(path)
+    """Read the current staging version in staging column order; fails if there is none."""
+    staged = VersionedTable(spark, path, STAGING_SCHEMA).read()
+    if staged is None:
+        raise FileNotFoundError(f"no staging under {path}; run the staging job first")
     return staged.select(*STAGING_SCHEMA.fieldNames())

@@ -21,7 +21,8 @@ import re
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _ENTRY = re.compile(r"^(?P<kind>[a-z]+)(?P<number>\d{6})-[0-9a-f]+$")
 
@@ -104,13 +105,16 @@ def key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, conds)
 
 
-class KeyedTable:
-    """A small keyed table kept as whole versions; upserts write the next one."""
+class VersionedTable:
+    """A table kept as whole versions; the latest committed version is the table.
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema=None):
+    Writing a new version replaces the table for every later reader without
+    deleting or overwriting the folder an earlier reader may still be using.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema=None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.keys = list(keys)
         self.schema = schema
 
     @property
@@ -130,18 +134,39 @@ class KeyedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(latest)
 
-    def upsert(self, build: DataFrame) -> str:
-        """Insert new keys, replace every measure of stored keys, keep the rest."""
+    def write_version(self, rows: DataFrame, partition_by: list[str] | None = None) -> str:
+        versions = _entries(self.folder, "v")
+        target = _new_entry(self.folder, "v", (max(versions) if versions else 0) + 1)
+        writer = rows.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+        return target
+
+
+class KeyedTable(VersionedTable):
+    """A small keyed table; an upsert writes the merged rows as the next version."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema=None):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+
+    def upsert(self, build: DataFrame) -> tuple[str, int]:
+        """Insert new keys, replace every measure of stored keys, keep the rest.
+
+        Returns the new version's path and the number of rows in ``build``,
+        counted while writing.
+        """
+        seen = Observation(f"upsert_{uuid.uuid4().hex[:8]}")
+        counted = build.observe(seen, F.count(F.lit(1)).alias("rows"))
         stored = self.read()
         if stored is None:
-            merged = build
+            merged = counted
         else:
             keep = stored.join(build.select(*self.keys), self.keys, "left_anti")
-            merged = keep.unionByName(build.select(*stored.columns))
-        versions = _entries(self.folder, "v")
-        target = _new_entry(self.folder, "v", (max(versions) if versions else 0) + 1)
-        merged.write.mode("errorifexists").parquet(target)
-        return target
+            merged = keep.unionByName(counted.select(*stored.columns))
+        target = self.write_version(merged)
+        return target, int(seen.get["rows"])
 
 
 class SegmentedTable:
@@ -173,7 +198,9 @@ class SegmentedTable:
         segments = self.segments()
         return (max(segments) if segments else 0) + 1
 
-    def write_segment(self, rows: DataFrame, number: int | None = None) -> tuple[int, str, bool]:
+    def write_segment(
+        self, rows: DataFrame, number: int | None = None, partition_by: list[str] | None = None
+    ) -> tuple[int, str, bool]:
         """Write rows as segment ``number`` unless it is already committed.
 
         Returns (number, path, written). A replayed segment is left as it is.
@@ -183,7 +210,10 @@ class SegmentedTable:
         if done is not None:
             return number, done, False
         target = _new_entry(self.folder, "s", number)
-        rows.write.mode("errorifexists").parquet(target)
+        writer = rows.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
         return number, target, True
 
     def absent(self, incoming: DataFrame) -> DataFrame:
@@ -227,4 +257,4 @@ class ProgressLog:
         return target
 
 
-__all__ = ["Folder", "KeyedTable", "ProgressLog", "SegmentedTable", "key_match"]
+__all__ = ["Folder", "KeyedTable", "ProgressLog", "SegmentedTable", "VersionedTable", "key_match"]

@@ -37,6 +37,8 @@ def _norm(value):
         return float(value)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, float) and math.isnan(value):
