@@ -346,13 +346,15 @@ def upsert_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.refresh_marts(spark, staged(spark, folder), fresh_folder(spark, "marts"))
+    """Stage once, then build and upsert the five keyed marts from staging."""
+    return refresh.stage_and_refresh(spark, tables.trip_records(spark, folder), fresh_folder(spark, "marts"))
 
 
 def export_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the marts, then export each stored mart as one ordered CSV file."""
     root = fresh_folder(spark, "marts")
-    refresh.refresh_marts(spark, staged(spark, folder), root)
-    return refresh.export_marts(spark, root, fresh_folder(spark, "exports"))
+    refresh.stage_and_refresh(spark, tables.trip_records(spark, folder), root)
+    return refresh.export_marts(spark, f"{root}/marts", fresh_folder(spark, "exports"))
 
 
 def run_all(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,8 +117,10 @@ class IncrementalLoad:
     partitioned by run), ``fact`` (seed plus one segment per run), ``marts``
     (five keyed tables) and ``progress`` (one committed entry per finished run,
     holding its report and the new bookmark). A run counts as finished only once
-    its progress entry is committed, after its fact segment and mart refresh;
-    a replay finds the committed segment and inserts nothing twice.
+    its progress entry is committed, after its fact segment; a replay finds the
+    committed segment and inserts nothing twice. The marts are refreshed for the
+    dates of all runs finished since the last refresh, once per session, and that
+    refresh has its own log (``marts_progress``), so none is lost to a stop.
     """
 
     def __init__(
@@ -137,6 +140,7 @@ class IncrementalLoad:
         self.refresh = refresh_marts
         self.fact = fact_table(spark, f"{self.workdir}/fact")
         self.progress = ProgressLog(spark, f"{self.workdir}/progress")
+        self.marts_log = ProgressLog(spark, f"{self.workdir}/marts_progress")
         self.staged_runs = SegmentedTable(spark, f"{self.workdir}/staged_runs", ["run_id", "trip_id"])
 
     # -- durable state -------------------------------------------------------------
@@ -197,8 +201,6 @@ class IncrementalLoad:
         stats = added.agg(F.count(F.lit(1)), F.max("trip_start_timestamp")).first()
         inserted, newest = int(stats[0]), stats[1]
         after = max([t for t in (before, newest) if t is not None], default=None)
-        if self.refresh and inserted:
-            self.refresh_marts(added)
         report = RunReport(run_id, before, lower, staged_rows, inserted, after)
         if record_progress:
             row = self.spark.createDataFrame([report.__dict__], schema=PROGRESS_SCHEMA)
@@ -206,19 +208,38 @@ class IncrementalLoad:
             self.current_bookmark = after
         return report
 
-    def refresh_marts(self, added: DataFrame) -> None:
-        """Recompute the dated marts for the dates a run touched; rebuild the zone marts.
+    def refresh_marts(self) -> int | None:
+        """Refresh the marts for every date touched by runs finished since the last refresh.
 
-        Marts replace values on upsert, so they are rebuilt from the stored facts
-        of each touched date, never from the new rows alone.
+        Dated marts are recomputed from the stored facts of the touched dates
+        (marts replace values on upsert, so never from the new rows alone); the
+        two zone marts have no date key and are rebuilt in full. The refresh is
+        logged with the last run it covers, so after a stop the next session
+        refreshes whatever was left pending. Returns that run id, if any.
         """
-        facts = self.fact.read()
+        if not self.refresh:
+            return None
+        done = self.finished_runs()
+        refreshed = self.marts_log.entries()
+        covered = max(refreshed) if refreshed else 0
+        pending = sorted(r for r in done if r > covered)
+        if not pending:
+            return None
+        segments = self.fact.segments()
+        added = self.spark.read.schema(FACT_SCHEMA).parquet(*[segments[SEED_SEGMENT + r] for r in pending])
         touched = added.where(F.col("trip_date").isNotNull()).select("trip_date").distinct()
-        dated = facts.join(touched, "trip_date", "left_semi")
-        for name in ("daily_kpis", "hourly_kpis", "payment_kpis"):
-            self.mart(name).upsert(marts.MART_BUILDERS[name](dated))
+        facts = self.fact.read()
+        dated = facts.join(touched, "trip_date", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name in ("daily_kpis", "hourly_kpis", "payment_kpis"):
+                self.mart(name).upsert(marts.MART_BUILDERS[name](dated))
+        finally:
+            dated.unpersist()
         for name in ("zone_kpis", "zone_coords"):
             self.mart(name).upsert(marts.MART_BUILDERS[name](facts))
+        last = pending[-1]
+        self.marts_log.record(last, self.spark.createDataFrame([(last,)], "last_run bigint"))
+        return last
 
     def mart(self, name: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.workdir}/marts/{name}", MART_KEYS[name], MART_SCHEMAS[name])
@@ -233,13 +254,14 @@ class IncrementalLoad:
             if max_runs is not None and len(loaded) >= max_runs:
                 break
             loaded.append(self.load_run(run))
+        self.refresh_marts()
         return loaded
 
     def interrupted_run(self, stop_before_progress: int) -> list[RunReport]:
         """Load runs up to ``stop_before_progress`` and stop inside that run.
 
-        The stop falls after the run's facts and marts are written but before
-        its progress entry: the state a lost driver leaves behind. A later
+        The stop falls after the run's fact segment is committed but before its
+        progress entry and the mart refresh: the state a lost driver leaves behind. A later
         ``run`` must replay that run without storing anything twice.
         """
         done = {r.run_id for r in self.prepare()}

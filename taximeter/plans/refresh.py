@@ -40,6 +40,17 @@ def refresh_marts(spark: SparkSession, staged: DataFrame, root: str) -> DataFram
     return spark.createDataFrame(rows, "mart string, row_count bigint, key_columns string")
 
 
+def stage_and_refresh(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """Write staging once under ``root``, then refresh the five marts from it.
+
+    Staging is read back from Parquet, so the five mart builds scan the typed,
+    deduplicated rows instead of repeating the deduplication shuffle.
+    """
+    write_staging(records, f"{root.rstrip('/')}/staging")
+    staged = read_staging(spark, f"{root.rstrip('/')}/staging")
+    return refresh_marts(spark, staged, f"{root.rstrip('/')}/marts")
+
+
 def export_marts(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write each stored mart as one ordered CSV with a header; count the rows written."""
     rows = []

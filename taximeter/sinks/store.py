@@ -99,6 +99,19 @@ def _new_entry(folder: Folder, kind: str, number: int) -> str:
     return folder.child(f"{kind}{number:06d}-{uuid.uuid4().hex[:8]}")
 
 
+def partitioned_write(rows: DataFrame, partition_by: list[str] | None, mode: str = "errorifexists"):
+    """A writer for ``rows``, partitioned by ``partition_by`` if given.
+
+    A partitioned write is preceded by a rebalance on the partition columns:
+    adaptive execution then gives each output partition a few right-sized
+    files, splitting a partition value too big for one task (a busy date)
+    across several, instead of every task writing a file for every value.
+    """
+    if not partition_by:
+        return rows.write.mode(mode)
+    return rows.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
+
+
 def key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     """Null-safe equality on every key column."""
     conds = [left[k].eqNullSafe(right[k]) for k in keys]
@@ -137,10 +150,7 @@ class VersionedTable:
     def write_version(self, rows: DataFrame, partition_by: list[str] | None = None) -> str:
         versions = _entries(self.folder, "v")
         target = _new_entry(self.folder, "v", (max(versions) if versions else 0) + 1)
-        writer = rows.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+        partitioned_write(rows, partition_by).parquet(target)
         return target
 
 
@@ -210,10 +220,7 @@ class SegmentedTable:
         if done is not None:
             return number, done, False
         target = _new_entry(self.folder, "s", number)
-        writer = rows.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+        partitioned_write(rows, partition_by).parquet(target)
         return number, target, True
 
     def absent(self, incoming: DataFrame) -> DataFrame:
