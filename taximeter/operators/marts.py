@@ -51,9 +51,23 @@ def whole_total(name: str, condition: Column | None = None) -> Column:
     return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
 
 
+# Decimal type used to add doubles exactly: any order of rows gives the same sum.
+EXACT = "decimal(38,10)"
+
+
 def double_total(name: str, condition: Column | None = None) -> Column:
+    """Sum of a double column, 0 when all are NULL, independent of row order.
+
+    Values are added as decimals (exact to 1e-10) and the total converted back,
+    so repartitioning or rerunning never changes the last digits.
+    """
     value = F.col(name) if condition is None else F.when(condition, F.col(name))
-    return F.coalesce(F.sum(value), F.lit(0.0))
+    return F.coalesce(F.sum(value.cast(EXACT)).cast("double"), F.lit(0.0))
+
+
+def double_mean(name: str) -> Column:
+    """Mean of a double column, independent of row order (see ``double_total``)."""
+    return (F.sum(F.col(name).cast(EXACT)) / F.count(name)).cast("double")
 
 
 def daily_kpis(trips: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -165,8 +179,8 @@ def zone_coords(trips: DataFrame) -> DataFrame:
         .dropna(subset=["community_area", "latitude", "longitude"])
         .groupBy("community_area")
         .agg(
-            F.avg("latitude").alias("avg_latitude"),
-            F.avg("longitude").alias("avg_longitude"),
+            double_mean("latitude").alias("avg_latitude"),
+            double_mean("longitude").alias("avg_longitude"),
         )
     )
 
