@@ -1,33 +1,21 @@
 """Dashboard exports: one ordered CSV file per mart, and the JSON quality report.
 
-CSV settings follow the common spreadsheet dialect: a header row, fields
-quoted only when they hold a comma, quote or line break, quotes doubled, NULL
-and empty text both written as empty fields, spaces kept and CRLF line ends.
+CSV follows the common spreadsheet dialect: a header row, fields quoted only
+when they hold a comma, quote or line break, quotes doubled, NULL and empty
+text both written as empty fields, spaces kept and CRLF line ends.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taximeter.sinks.store import Folder
 
-CSV_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "escapeQuotes": "true",
-    "quoteAll": "false",
-    "nullValue": "",
-    "emptyValue": "",
-    "lineSep": "\r\n",
-    "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-}
+LINE_END = "\r\n"
+NEEDS_QUOTES = r'[",\r\n]'
+
 
 # Export order of each mart ("-" means descending); zone ties are broken by the area pair.
 EXPORT_ORDER: dict[str, list[str]] = {
@@ -43,30 +31,55 @@ def order_columns(spec: list[str]) -> list[Column]:
     return [F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in spec]
 
 
+def csv_field(value: Column, is_text: bool) -> Column:
+    """One CSV field: empty for NULL, quoted with doubled quotes when needed."""
+    text = value if is_text else value.cast("string")
+    quoted = F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
+    return F.when(text.isNull(), F.lit("")).when(text.rlike(NEEDS_QUOTES), quoted).otherwise(text)
+
+
+def csv_lines(df: DataFrame) -> Column:
+    """Each row as one CSV line, in column order."""
+    fields = [csv_field(F.col(f.name), isinstance(f.dataType, T.StringType)) for f in df.schema.fields]
+    return F.concat_ws(",", *fields)
+
+
 def write_csv(df: DataFrame, folder: str, name: str, order: list[str]) -> str:
     """Write ``df`` sorted by ``order`` as one CSV file ``<folder>/<name>.csv``.
 
-    A mart has one row per key of a small key space (dates, hours, areas), so
-    a single sorted output file is cheap; the sort itself is a range shuffle
-    and the single partition only concatenates the sorted ranges.
+    Lines are built with column expressions and written as text: Spark's CSV
+    writer would turn a line break inside a quoted field into the line
+    separator. The header sorts first. A mart has one row per key of a small
+    key space (dates, hours, areas), so a single sorted output file is cheap;
+    the sort is a range shuffle and the one output partition only concatenates
+    the sorted ranges.
     """
     spark = df.sparkSession
+    header = ",".join(
+        f'"{c}"' if any(ch in c for ch in ',"\r\n') else c for c in df.columns
+    )
+    order_cols = [c.lstrip("-") for c in order]
+    body = df.select(F.lit(1).alias("_part"), *order_cols, csv_lines(df).alias("value"))
+    head = spark.createDataFrame([(header,)], "value string").select(
+        F.lit(0).alias("_part"), *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in order_cols], "value"
+    )
     staging = f"{folder.rstrip('/')}/_{name}_parts"
-    df.orderBy(*order_columns(order)).coalesce(1).write.mode("errorifexists").options(
-        **CSV_OPTIONS
-    ).csv(staging)
+    (
+        head.unionByName(body)
+        .orderBy(F.col("_part"), *order_columns(order))
+        .select("value")
+        .coalesce(1)
+        .write.mode("errorifexists")
+        .option("lineSep", LINE_END)
+        .text(staging)
+    )
     out = Folder(spark, folder)
-    parts = out.files(f"_{name}_parts", ".csv")
+    parts = out.files(f"_{name}_parts", ".txt")
     target = out.child(f"{name}.csv")
     out.rename(parts[0], target)
     return target
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The raw lines of a written CSV file (for checking the exact bytes)."""
-    return spark.read.text(path, lineSep="\r\n")
-
-
 def write_report(report: DataFrame, folder: str, name: str = "quality_report") -> str:
     """Write the one-row report document as a single JSON file ``<folder>/<name>.json``."""
     spark = report.sparkSession
