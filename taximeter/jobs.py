@@ -309,6 +309,29 @@ def fact_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return marts.daily_kpis(_incremental(spark, folder, refresh_marts=False).facts())
 
 
+def fact_hourly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly summary over the fact table left by the incremental load."""
+    return marts.hourly_kpis(_incremental(spark, folder, refresh_marts=False).facts())
+
+
+def incremental_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the marts kept by the incremental load against a rebuild from its facts.
+
+    The load refreshes only the dates each run touched; after the last run
+    every mart must equal the same mart built from the whole fact table.
+    """
+    load = _incremental(spark, folder)
+    facts = load.facts()
+    checks = [
+        quality.table_agreement(name, load.mart(name).read(), build(facts), MART_KEYS[name])
+        for name, build in marts.MART_BUILDERS.items()
+    ]
+    out = checks[0]
+    for more in checks[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def lookback_losses(spark: SparkSession, folder: str) -> DataFrame:
     records = tables.trip_records(spark, folder)
     facts = _incremental(spark, folder, refresh_marts=False).facts()

@@ -185,9 +185,15 @@ def zone_coords(trips: DataFrame) -> DataFrame:
     )
 
 
-def payment_kpis(trips: DataFrame) -> DataFrame:
-    """Per date, payment type and company (compared exactly), clean trips."""
+def payment_kpis(trips: DataFrame, keep_null_company: bool = False) -> DataFrame:
+    """Per date, payment type and company (compared exactly), clean trips.
+
+    Trips missing any key are left out. With ``keep_null_company`` a missing
+    company is grouped as the empty name instead.
+    """
     keys = ["trip_date", "payment_type", "company"]
+    if keep_null_company:
+        trips = trips.fillna({"company": ""})
     return (
         trips.where(clean())
         .dropna(subset=keys)

@@ -94,6 +94,11 @@ def first_per_trip(
     return records.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def within_window(trips: DataFrame, start, end, column: str = "trip_start_timestamp") -> DataFrame:
+    """Rows whose time lies between two bounds, both inclusive (pushed to the scan)."""
+    return trips.where(F.col(column).between(start, end))
+
+
 def staging_order(staged: DataFrame) -> DataFrame:
     """Put staging columns in their documented order, unknown fields last."""
     head = [c for c in STAGING_COLUMNS if c in staged.columns]

@@ -215,20 +215,28 @@ class IncrementalLoad:
         (marts replace values on upsert, so never from the new rows alone); the
         two zone marts have no date key and are rebuilt in full. The refresh is
         logged with the last run it covers, so after a stop the next session
-        refreshes whatever was left pending. Returns that run id, if any.
+        refreshes whatever was left pending. The first refresh builds every mart
+        from the whole fact table. Returns the last run covered, if any.
         """
         if not self.refresh:
             return None
         done = self.finished_runs()
         refreshed = self.marts_log.entries()
-        covered = max(refreshed) if refreshed else 0
+        facts = self.fact.read()
+        if not refreshed:
+            # First refresh: the marts start from the whole fact table, stored trips included.
+            for name, build in marts.MART_BUILDERS.items():
+                self.mart(name).upsert(build(facts))
+            last = max(done, default=0)
+            self.marts_log.record(last, self.spark.createDataFrame([(last,)], "last_run bigint"))
+            return last
+        covered = max(refreshed)
         pending = sorted(r for r in done if r > covered)
         if not pending:
             return None
         segments = self.fact.segments()
         added = self.spark.read.schema(FACT_SCHEMA).parquet(*[segments[SEED_SEGMENT + r] for r in pending])
         touched = added.where(F.col("trip_date").isNotNull()).select("trip_date").distinct()
-        facts = self.fact.read()
         dated = facts.join(touched, "trip_date", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for name in ("daily_kpis", "hourly_kpis", "payment_kpis"):

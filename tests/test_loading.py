@@ -118,3 +118,29 @@ def test_fact_daily_kpis_summarises_the_loaded_facts(spark):
     folder = data_dir("sf0.001")
     want = marts.daily_kpis(jobs.incremental_load(spark, folder))
     assert not diff(spark_rows(jobs.fact_daily_kpis(spark, folder)), spark_rows(want))
+
+
+def test_incremental_marts_equal_a_full_rebuild(spark):
+    rows = jobs.incremental_marts(spark, data_dir("sf0.001")).collect()
+    assert len(rows) == 5 and all(r["agrees"] for r in rows), rows
+
+
+def test_marts_refreshed_across_sessions_equal_a_full_rebuild(spark, scratch):
+    from taximeter.operators import marts, quality
+
+    folder = data_dir("sf0.001")
+    args = (
+        tables.trip_records(spark, folder),
+        tables.fetch_runs(spark, folder),
+        tables.stored_trips(spark, folder),
+        f"{scratch}/inc",
+    )
+    loading.IncrementalLoad(spark, *args).run(max_runs=2)
+    loading.IncrementalLoad(spark, *args).interrupted_run(stop_before_progress=6)
+    while loading.IncrementalLoad(spark, *args).run(max_runs=4):
+        pass
+    load = loading.IncrementalLoad(spark, *args)
+    facts = load.facts()
+    for name, build in marts.MART_BUILDERS.items():
+        row = quality.table_agreement(name, load.mart(name).read(), build(facts), loading.MART_KEYS[name]).first()
+        assert row["agrees"], row

@@ -134,3 +134,40 @@ def test_run_all_rerun_changes_nothing(spark, scratch):
     report = json.loads(r1)
     assert report["summary"]["total_checks"] == 7
     assert report["total_records"] == first["rows_kept"]
+
+
+def test_page_files_keep_order_and_missing_fields(spark, scratch):
+    # Made-up pages in the feed's own format: one JSON array per file.
+    pages = {
+        "page_0001.json": [{"trip_id": "a", "fare": "1"}, {"trip_id": "b", "fare": "2"}],
+        "page_0002.json": [{"trip_id": "c"}],
+    }
+    for name, rows in pages.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as handle:
+            json.dump(rows, handle)
+    got = landing.read_page_files(spark, scratch, run_id=3).orderBy("page", "pos").collect()
+    assert [(r["trip_id"], r["page"], r["pos"], r["fare"]) for r in got] == [
+        ("a", 1, 0, "1"),
+        ("b", 1, 1, "2"),
+        ("c", 2, 0, None),
+    ]
+    assert {r["run_id"] for r in got} == {3}
+
+
+def test_page_files_missing_is_an_error(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        landing.read_page_files(spark, scratch)
+
+
+def test_partitioned_jdbc_read(spark):
+    from taximeter.operators import marts
+    from taximeter.schemas import MART_KEYS, MART_SCHEMAS
+    from taximeter.sinks import jdbc
+
+    url = "jdbc:derby:memory:partitioned_read;create=true"
+    daily = marts.daily_kpis(jobs.staged(spark, data_dir("sf0.001")))
+    jdbc.create_keyed_table(spark, url, "daily", MART_SCHEMAS["daily_kpis"], MART_KEYS["daily_kpis"])
+    jdbc.write_table(daily, url, "daily")
+    back = jdbc.read_table(spark, url, "daily", partition_column="total_trips", bounds=("0", "100"), partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert back.count() == daily.count()
