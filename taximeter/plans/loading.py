@@ -65,8 +65,8 @@ def load_facts(table: SegmentedTable, staged: DataFrame) -> LoadResult:
     The NULL-id rows are counted, not stored.
     """
     null_ids = staged.where(F.col("trip_id").isNull()).count()
-    _, path, _ = table.insert_absent(fact_rows(staged))
-    inserted = table.spark.read.parquet(path).count()
+    _, path, seen = table.insert_absent(fact_rows(staged), metrics=[F.count(F.lit(1)).alias("rows")])
+    inserted = int(seen["rows"]) if seen is not None else table.spark.read.parquet(path).count()
     return LoadResult(inserted=inserted, null_id_rows=null_ids, segment=path)
 
 
@@ -172,16 +172,15 @@ class IncrementalLoad:
         """
         seed_facts(self.fact, self.stored)
         self.staged_runs.write_segment(stage_each_run(self.records), 1, partition_by=["run_id"])
-        staged = self.spark.read.parquet(self.staged_runs.segments()[1])
-        self.staged_counts = {r[0]: r[1] for r in staged.groupBy("run_id").count().collect()}
+        self.staged_all = self.spark.read.parquet(self.staged_runs.segments()[1])
+        self.staged_counts = {r[0]: r[1] for r in self.staged_all.groupBy("run_id").count().collect()}
         done = self.reports()
         self.current_bookmark = done[-1].bookmark_after if done else self.initial_bookmark()
         return done
 
     def staged_run(self, run_id: int) -> DataFrame:
         """One run's staged rows; the run folder is picked by partition pruning."""
-        staged = self.spark.read.parquet(self.staged_runs.segments()[1])
-        return staged.where(F.col("run_id") == run_id).select(*STAGING_COLUMNS)
+        return self.staged_all.where(F.col("run_id") == run_id).select(*STAGING_COLUMNS)
 
     def load_run(self, run: dict, record_progress: bool = True) -> RunReport:
         run_id = int(run["run_id"])
@@ -196,10 +195,15 @@ class IncrementalLoad:
                 lower = before - timedelta(days=int(run["lookback_days"] or 0))
                 kept = kept.where(start >= ntz(lower))
         staged_rows = int(self.staged_counts.get(run_id, 0))
-        _, segment, _ = self.fact.insert_absent(fact_rows(kept), SEED_SEGMENT + run_id)
-        added = self.spark.read.schema(FACT_SCHEMA).parquet(segment)
-        stats = added.agg(F.count(F.lit(1)), F.max("trip_start_timestamp")).first()
-        inserted, newest = int(stats[0]), stats[1]
+        _, segment, seen = self.fact.insert_absent(
+            fact_rows(kept),
+            SEED_SEGMENT + run_id,
+            metrics=[F.count(F.lit(1)).alias("rows"), F.max("trip_start_timestamp").alias("newest")],
+        )
+        if seen is None:  # committed by an earlier attempt of this run
+            added = self.spark.read.schema(FACT_SCHEMA).parquet(segment)
+            seen = added.agg(F.count(F.lit(1)).alias("rows"), F.max("trip_start_timestamp").alias("newest")).first()
+        inserted, newest = int(seen["rows"]), seen["newest"]
         after = max([t for t in (before, newest) if t is not None], default=None)
         report = RunReport(run_id, before, lower, staged_rows, inserted, after)
         if record_progress:

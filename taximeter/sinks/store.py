@@ -230,12 +230,26 @@ class SegmentedTable:
             return incoming
         return incoming.join(stored.select(*self.keys), self.keys, "left_anti")
 
-    def insert_absent(self, incoming: DataFrame, number: int | None = None) -> tuple[int, str, bool]:
-        """Append rows whose key is new (first write wins); a rerun adds nothing."""
+    def insert_absent(
+        self, incoming: DataFrame, number: int | None = None, metrics: list[Column] | None = None
+    ) -> tuple[int, str, dict | None]:
+        """Append rows whose key is new (first write wins); a rerun adds nothing.
+
+        ``metrics`` are aggregate columns observed over the inserted rows while
+        they are written; they come back as a dict, or None when the segment
+        was already committed by an earlier attempt and nothing was written.
+        """
         number = self.next_number() if number is None else number
-        if number in self.segments():
-            return number, self.segments()[number], False
-        return self.write_segment(self.absent(incoming), number)
+        done = self.segments().get(number)
+        if done is not None:
+            return number, done, None
+        rows = self.absent(incoming)
+        observed = None
+        if metrics:
+            observed = Observation(f"insert_{uuid.uuid4().hex[:8]}")
+            rows = rows.observe(observed, *metrics)
+        _, path, _ = self.write_segment(rows, number)
+        return number, path, (observed.get if observed is not None else {})
 
 
 class ProgressLog:
