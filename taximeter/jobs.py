@@ -117,11 +117,13 @@ def check_date_range(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the seven checks in one scan, write the JSON report, return the verdicts."""
     start, end = refresh.quality_bounds(tables.fetch_runs(spark, folder))
-    measures = _measures(spark, folder)
     out = fresh_folder(spark, "quality")
-    document = quality.report_document(measures, start, end, REPORT_TIME)
+    # The one-row measures are written once; the report and the verdicts both read them.
+    measures = VersionedTable(spark, f"{out}/measures")
+    measures.write_version(_measures(spark, folder))
+    document = quality.report_document(measures.read(), start, end, REPORT_TIME)
     write_report(document, out)
-    return quality.quality_report(measures, start, end)
+    return quality.quality_report(measures.read(), start, end)
 
 
 def surcharge_mismatch(spark: SparkSession, folder: str) -> DataFrame:

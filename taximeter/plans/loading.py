@@ -199,6 +199,7 @@ class IncrementalLoad:
             fact_rows(kept),
             SEED_SEGMENT + run_id,
             metrics=[F.count(F.lit(1)).alias("rows"), F.max("trip_start_timestamp").alias("newest")],
+            few=run["run_mode"] != "full",
         )
         if seen is None:  # committed by an earlier attempt of this run
             added = self.spark.read.schema(FACT_SCHEMA).parquet(segment)

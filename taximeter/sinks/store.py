@@ -223,15 +223,29 @@ class SegmentedTable:
         partitioned_write(rows, partition_by).parquet(target)
         return number, target, True
 
-    def absent(self, incoming: DataFrame) -> DataFrame:
-        """Incoming rows whose key is not stored; NULL keys never count as stored."""
+    def absent(self, incoming: DataFrame, few: bool = False) -> DataFrame:
+        """Incoming rows whose key is not stored; NULL keys never count as stored.
+
+        With ``few`` (an increment much smaller than the table) the stored keys
+        are first semi-joined to the incoming keys, which adaptive execution can
+        broadcast: the table is then scanned and probed in place instead of all
+        its keys being shuffled. ``incoming`` is read twice, so it should be a
+        cheap plan (a written table), not a long computation.
+        """
         stored = self.read()
         if stored is None:
             return incoming
-        return incoming.join(stored.select(*self.keys), self.keys, "left_anti")
+        keys = stored.select(*self.keys)
+        if few:
+            keys = keys.join(incoming.select(*self.keys).dropna(), self.keys, "left_semi")
+        return incoming.join(keys, self.keys, "left_anti")
 
     def insert_absent(
-        self, incoming: DataFrame, number: int | None = None, metrics: list[Column] | None = None
+        self,
+        incoming: DataFrame,
+        number: int | None = None,
+        metrics: list[Column] | None = None,
+        few: bool = False,
     ) -> tuple[int, str, dict | None]:
         """Append rows whose key is new (first write wins); a rerun adds nothing.
 
@@ -243,7 +257,7 @@ class SegmentedTable:
         done = self.segments().get(number)
         if done is not None:
             return number, done, None
-        rows = self.absent(incoming)
+        rows = self.absent(incoming, few=few)
         observed = None
         if metrics:
             observed = Observation(f"insert_{uuid.uuid4().hex[:8]}")

@@ -108,10 +108,13 @@ def test_one_outlier_in_a_hundred_fails(spark):
 
 
 def test_report_is_one_scan(spark):
+    def record_scans(df):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        return [ln for ln in plan.splitlines() if "Relation" in ln and "pickup_centroid_location" in ln]
+
     folder = data_dir("sf0.001")
-    plan = jobs.quality_report(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
-    record_scans = [ln for ln in plan.splitlines() if "Relation" in ln and "pickup_centroid_location" in ln]
-    assert len(record_scans) == 1
+    assert len(record_scans(quality.quality_measures(jobs.staged(spark, folder)))) == 1
+    assert not record_scans(jobs.quality_report(spark, folder))  # verdicts read the written measures
 
 
 def test_daily_and_hourly_agree_on_every_date(spark):
@@ -126,3 +129,11 @@ def test_repartitioning_changes_nothing(spark):
     one = marts.daily_kpis(stage_trips(recs.repartition(1))).collect()
     many = marts.daily_kpis(stage_trips(recs.repartition(13, "pos"))).collect()
     assert sorted(one) == sorted(many)
+
+
+def test_transforms_stay_in_the_jvm(spark):
+    folder = data_dir("sf0.001")
+    for name in ("daily_kpis", "hourly_kpis", "zone_map", "scorecard", "revised_trips", "reject_invalid_records",
+                 "run_delivery_profile", "fare_regression", "taxi_daily_activity", "residual_top10"):
+        plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        assert "PythonUDF" not in plan and "EvalPython" not in plan, name
