@@ -1,15 +1,16 @@
 """The staging job: landed records to a Parquet staging table partitioned by date.
 
 One Spark job reads the records, deduplicates and types them, and writes
-staging; ``DataFrame.observe`` collects the load counts during that same job,
-so counting costs no extra scan.
+staging; ``DataFrame.observe`` collects the kept and flagged counts in the
+writing stage of that same job. Records read are counted by a plain count,
+which Parquet answers without reading any column.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taximeter.operators.staging import stage_trips
@@ -44,21 +45,15 @@ def write_staging(records: DataFrame, target: str, **limits) -> StagingCounts:
     every later reader. Fails before writing anything when there are no records.
     """
     require_rows(records, "trip records")
-    read_obs = Observation("records_read")
-    kept_obs = Observation("rows_kept")
-    observed = records.observe(read_obs, F.count(F.lit(1)).alias("n"))
-    staged = stage_trips(observed, **limits).observe(
-        kept_obs,
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum("is_outlier"), F.lit(0)).alias("outliers"),
-    )
-    VersionedTable(records.sparkSession, target).write_version(staged, partition_by=["trip_date"])
-    kept = kept_obs.get
-    return StagingCounts(
-        rows_read=int(read_obs.get["n"]),
-        rows_kept=int(kept["n"]),
-        outliers_flagged=int(kept["outliers"]),
+    rows_read = records.count()
+    staged = stage_trips(records, **limits)
+    table = VersionedTable(records.sparkSession, target)
+    _, kept = table.write_version(
+        staged,
+        partition_by=["trip_date"],
+        metrics=[F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("is_outlier"), F.lit(0)).alias("outliers")],
     )
+    return StagingCounts(rows_read=rows_read, rows_kept=int(kept["n"]), outliers_flagged=int(kept["outliers"]))
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:

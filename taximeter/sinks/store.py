@@ -99,17 +99,28 @@ def _new_entry(folder: Folder, kind: str, number: int) -> str:
     return folder.child(f"{kind}{number:06d}-{uuid.uuid4().hex[:8]}")
 
 
-def partitioned_write(rows: DataFrame, partition_by: list[str] | None, mode: str = "errorifexists"):
+def partitioned_write(
+    rows: DataFrame,
+    partition_by: list[str] | None,
+    mode: str = "errorifexists",
+    observation: Observation | None = None,
+    metrics: list[Column] | None = None,
+):
     """A writer for ``rows``, partitioned by ``partition_by`` if given.
 
     A partitioned write is preceded by a rebalance on the partition columns:
     adaptive execution then gives each output partition a few right-sized
     files, splitting a partition value too big for one task (a busy date)
     across several, instead of every task writing a file for every value.
+    ``metrics`` are observed right before the writer, in the final stage, so a
+    map stage recomputed after a lost executor cannot count rows twice.
     """
-    if not partition_by:
-        return rows.write.mode(mode)
-    return rows.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    if observation is not None and metrics:
+        rows = rows.observe(observation, *metrics)
+    writer = rows.write.mode(mode)
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
 def key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -147,11 +158,15 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(latest)
 
-    def write_version(self, rows: DataFrame, partition_by: list[str] | None = None) -> str:
+    def write_version(
+        self, rows: DataFrame, partition_by: list[str] | None = None, metrics: list[Column] | None = None
+    ) -> str | tuple[str, dict]:
+        """Write ``rows`` as the next version; with ``metrics``, also return their observed values."""
         versions = _entries(self.folder, "v")
         target = _new_entry(self.folder, "v", (max(versions) if versions else 0) + 1)
-        partitioned_write(rows, partition_by).parquet(target)
-        return target
+        observed = Observation(f"version_{uuid.uuid4().hex[:8]}") if metrics else None
+        partitioned_write(rows, partition_by, observation=observed, metrics=metrics).parquet(target)
+        return (target, observed.get) if observed is not None else target
 
 
 class KeyedTable(VersionedTable):
@@ -167,14 +182,16 @@ class KeyedTable(VersionedTable):
         Returns the new version's path and the number of rows in ``build``,
         counted while writing.
         """
-        seen = Observation(f"upsert_{uuid.uuid4().hex[:8]}")
-        counted = build.observe(seen, F.count(F.lit(1)).alias("rows"))
         stored = self.read()
+        built = F.lit(True)
         if stored is None:
-            merged = counted
+            merged = build.withColumn("_built", built)
         else:
-            keep = stored.join(build.select(*self.keys), self.keys, "left_anti")
-            merged = keep.unionByName(counted.select(*stored.columns))
+            keep = stored.join(build.select(*self.keys), self.keys, "left_anti").withColumn("_built", F.lit(False))
+            merged = keep.unionByName(build.select(*stored.columns).withColumn("_built", built))
+        # Counted after the union, in the writing stage, so retried map stages cannot count twice.
+        seen = Observation(f"upsert_{uuid.uuid4().hex[:8]}")
+        merged = merged.observe(seen, F.count_if("_built").alias("rows")).drop("_built")
         target = self.write_version(merged)
         return target, int(seen.get["rows"])
 
