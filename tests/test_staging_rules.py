@@ -64,7 +64,7 @@ def test_times_accept_iso_forms_under_any_session_zone(spark):
     ]
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
-        for zone in ("UTC", "America/Chicago"):
+        for zone in ("UTC", "America/New_York"):
             spark.conf.set("spark.sql.session.timeZone", zone)
             got = staged_by_id(spark, *rows)
             for key in "tsn":
