@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from taximeter.operators import marts
 from taximeter.operators.staging import stage_trips, with_derived
+from taximeter.plans.concurrent import run_all_at_once
 from taximeter.schemas import (
     FACT_COLUMNS,
     FACT_KEY,
@@ -230,8 +231,9 @@ class IncrementalLoad:
         facts = self.fact.read()
         if not refreshed:
             # First refresh: the marts start from the whole fact table, stored trips included.
-            for name, build in marts.MART_BUILDERS.items():
-                self.mart(name).upsert(build(facts))
+            run_all_at_once(
+                {n: (lambda n=n, b=b: self.mart(n).upsert(b(facts))) for n, b in marts.MART_BUILDERS.items()}
+            )
             last = max(done, default=0)
             self.marts_log.record(last, self.spark.createDataFrame([(last,)], "last_run bigint"))
             return last
@@ -243,13 +245,13 @@ class IncrementalLoad:
         added = self.spark.read.schema(FACT_SCHEMA).parquet(*[segments[SEED_SEGMENT + r] for r in pending])
         touched = added.where(F.col("trip_date").isNotNull()).select("trip_date").distinct()
         dated = facts.join(touched, "trip_date", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        sources = {"daily_kpis": dated, "hourly_kpis": dated, "payment_kpis": dated, "zone_kpis": facts, "zone_coords": facts}
         try:
-            for name in ("daily_kpis", "hourly_kpis", "payment_kpis"):
-                self.mart(name).upsert(marts.MART_BUILDERS[name](dated))
+            run_all_at_once(
+                {n: (lambda n=n, src=src: self.mart(n).upsert(marts.MART_BUILDERS[n](src))) for n, src in sources.items()}
+            )
         finally:
             dated.unpersist()
-        for name in ("zone_kpis", "zone_coords"):
-            self.mart(name).upsert(marts.MART_BUILDERS[name](facts))
         last = pending[-1]
         self.marts_log.record(last, self.spark.createDataFrame([(last,)], "last_run bigint"))
         return last

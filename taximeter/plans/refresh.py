@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taximeter.operators import marts, quality
+from taximeter.plans.concurrent import run_all_at_once
 from taximeter.plans.loading import fact_table, load_facts, seed_facts
 from taximeter.plans.staging import read_staging, write_staging
 from taximeter.schemas import MART_KEYS, MART_NAMES, MART_SCHEMAS
@@ -33,10 +34,10 @@ def refresh_marts(spark: SparkSession, staged: DataFrame, root: str) -> DataFram
     Each build is written to a new version before anything reads it back, so
     no table is overwritten while the job reads it.
     """
-    rows = []
-    for name, build in marts.build_marts(staged).items():
-        _, built = mart_table(spark, root, name).upsert(build)
-        rows.append((name, built, ",".join(MART_KEYS[name])))
+    builds = marts.build_marts(staged)
+    upserts = {name: (lambda n=name: mart_table(spark, root, n).upsert(builds[n])) for name in builds}
+    done = run_all_at_once(upserts)
+    rows = [(name, done[name][1], ",".join(MART_KEYS[name])) for name in builds]
     return spark.createDataFrame(rows, "mart string, row_count bigint, key_columns string")
 
 
@@ -53,15 +54,16 @@ def stage_and_refresh(spark: SparkSession, records: DataFrame, root: str) -> Dat
 
 def export_marts(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write each stored mart as one ordered CSV with a header; count the rows written."""
-    rows = []
-    for name in MART_NAMES:
+    def export(name: str) -> int:
         stored = mart_table(spark, root, name).read()
         if stored is None:
             raise FileNotFoundError(f"mart {name} has not been built under {root}")
         stored = stored.select(*MART_SCHEMAS[name].fieldNames())
         write_csv(stored, out, name, EXPORT_ORDER[name])
-        rows.append((name, stored.count()))
-    return spark.createDataFrame(rows, "mart string, rows_written bigint")
+        return stored.count()
+
+    written = run_all_at_once({name: (lambda n=name: export(n)) for name in MART_NAMES})
+    return spark.createDataFrame([(n, written[n]) for n in MART_NAMES], "mart string, rows_written bigint")
 
 
 def quality_bounds(runs: DataFrame, first_run: int = 1) -> tuple[Column, Column]:
