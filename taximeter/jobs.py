@@ -8,6 +8,7 @@ session's checkpoint root and returns what it wrote, read back.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,9 @@ from taximeter.sinks import jdbc
 from taximeter.sinks.exports import write_report
 from taximeter.sinks.store import KeyedTable, VersionedTable
 from taximeter.sources import landing, tables
-from taximeter.streaming import ingest
 
 # Reports carry this time so that reruns write identical files.
 REPORT_TIME = datetime(2026, 5, 15, 0, 0, 0)
-# Landed page files per streaming micro-batch.
-STREAM_FILES_PER_BATCH = 8
 
 
 def staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,35 +405,9 @@ def jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
     The in-memory database lives in this JVM, so this job suits local mode; on a
     cluster pass a shared database URL to ``sinks.jdbc``.
     """
-    url = f"jdbc:derby:memory:{fresh_folder(spark, 'db').rsplit('/', 1)[-1].replace('-', '_')};create=true"
+    url = f"jdbc:derby:memory:taximeter_{uuid.uuid4().hex};create=true"
     schema = MART_SCHEMAS["daily_kpis"]
     jdbc.create_keyed_table(spark, url, "daily_kpis", schema, MART_KEYS["daily_kpis"])
     jdbc.write_table(marts.daily_kpis(staged(spark, folder)), url, "daily_kpis")
     back = jdbc.read_table(spark, url, "daily_kpis")
     return back.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
-def _landed_by_run(spark: SparkSession, folder: str) -> str:
-    """Land the records run by run, so that a file stream meets them in run order."""
-    target = fresh_folder(spark, "landing")
-    records = tables.trip_records(spark, folder)
-    runs = [r[0] for r in tables.fetch_runs(spark, folder).select("run_id").orderBy("run_id").collect()]
-    for run_id in runs:
-        landing.append_records(records.where(F.col("run_id") == run_id), target)
-    return target
-
-
-def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    landed = _landed_by_run(spark, folder)
-    work = fresh_folder(spark, "stream-ingest")
-    merger = ingest.FactStream(spark, work, tables.stored_trips(spark, folder))
-    ingest.run_stream(landing.stream_landing(spark, landed, STREAM_FILES_PER_BATCH), merger.merge, f"{work}/checkpoint")
-    return merger.facts()
-
-
-def stream_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    landed = _landed_by_run(spark, folder)
-    work = fresh_folder(spark, "stream-daily")
-    merger = ingest.DailyKpisStream(spark, work)
-    ingest.run_stream(landing.stream_landing(spark, landed, STREAM_FILES_PER_BATCH), merger.merge, f"{work}/checkpoint")
-    return merger.table()

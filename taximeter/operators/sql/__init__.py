@@ -25,7 +25,7 @@ def names() -> list[str]:
     return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in COMMON)
 
 
-def _views() -> str:
+def views() -> str:
     views = [
         f"parsed AS (\n{text('parsed_records')}\n)",
         f"typed AS (\n{text('staged_trips')}\n)",
@@ -37,4 +37,4 @@ def _views() -> str:
 
 def statement(name: str) -> str:
     """The named query as one DuckDB statement over the landed tables."""
-    return f"WITH {_views()}\nSELECT * FROM (\n{text(name)}\n) AS result"
+    return f"WITH {views()}\nSELECT * FROM (\n{text(name)}\n) AS result"

@@ -12,7 +12,7 @@ from taximeter import jobs
 from taximeter.operators import sql
 from tests.support import data_dir, diff, duckdb_rows, spark_rows
 
-SLOW = {"upsert_daily_kpis", "stream_daily_kpis", "stream_ingest", "stage_trips"}
+SLOW = {"upsert_daily_kpis", "stage_trips"}
 NAMES = sql.names()
 
 
