@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,7 +116,7 @@ class IncrementalLoad:
     """Load fetch runs in order from a bookmark minus a lookback; restartable.
 
     Layout under ``workdir``: ``staged_runs`` (every run staged on its own,
-    partitioned by run), ``fact`` (seed plus one segment per run), ``marts``
+    partitioned by run, one segment per pass, listed in ``staged_index``), ``fact`` (seed plus one segment per run), ``marts``
     (five keyed tables) and ``progress`` (one committed entry per finished run,
     holding its report and the new bookmark). A run counts as finished only once
     its progress entry is committed, after its fact segment; a replay finds the
@@ -143,6 +144,7 @@ class IncrementalLoad:
         self.progress = ProgressLog(spark, f"{self.workdir}/progress")
         self.marts_log = ProgressLog(spark, f"{self.workdir}/marts_progress")
         self.staged_runs = SegmentedTable(spark, f"{self.workdir}/staged_runs", ["run_id", "trip_id"])
+        self.staged_log = ProgressLog(spark, f"{self.workdir}/staged_index")
 
     # -- durable state -------------------------------------------------------------
     def run_plan(self) -> list[dict]:
@@ -165,22 +167,51 @@ class IncrementalLoad:
         return {r.run_id for r in self.reports()}
 
     # -- steps ---------------------------------------------------------------------
+    def staged_index(self) -> dict[int, list[int]]:
+        """Committed staging segments and the runs each holds.
+
+        A segment counts only once its index entry is committed, so a segment
+        cut off before its entry is ignored and its runs are staged again.
+        """
+        entries = self.staged_log.entries()
+        if not entries:
+            return {}
+        rows = self.spark.read.schema(STAGED_INDEX_SCHEMA).parquet(*entries.values()).collect()
+        return {int(r["segment"]): [int(x) for x in r["runs"]] for r in rows}
+
     def prepare(self) -> list[RunReport]:
-        """Seed the fact table and stage every run once (both skipped when done).
+        """Seed the fact table and stage the runs not staged yet, in one pass.
 
-        Returns the reports of the runs already finished, and remembers the
-        bookmark and per-run staged row counts for the runs still to load.
+        Runs whose records landed since the last session are staged into a new
+        segment (partitioned by run); runs already staged are not read again.
+        Returns the reports of the finished runs, and remembers the bookmark and
+        per-run staged row counts for the runs still to load.
         """
         seed_facts(self.fact, self.stored)
-        self.staged_runs.write_segment(stage_each_run(self.records), 1, partition_by=["run_id"])
-        self.staged_all = self.spark.read.parquet(self.staged_runs.segments()[1])
-        self.staged_counts = {r[0]: r[1] for r in self.staged_all.groupBy("run_id").count().collect()}
         done = self.reports()
+        finished = {r.run_id for r in done}
+        index = self.staged_index()
+        staged = {run for runs in index.values() for run in runs}
+        wanted = [int(r["run_id"]) for r in self.run_plan() if int(r["run_id"]) not in finished | staged]
+        if wanted:
+            number = self.staged_runs.next_number()
+            batch = self.records.where(F.col("run_id").isin(wanted))
+            self.staged_runs.write_segment(stage_each_run(batch), number, partition_by=["run_id"])
+            entry = self.spark.createDataFrame([(number, wanted)], STAGED_INDEX_SCHEMA)
+            self.staged_log.record(number, entry)
+            index[number] = wanted
+        segments = self.staged_runs.segments()
+        paths = [segments[n] for n in sorted(index)]
+        # Each segment is its own partitioned root, so they are read one by one and unioned.
+        parts = [self.spark.read.parquet(p) for p in paths]
+        self.staged_all = reduce(DataFrame.unionByName, parts) if parts else None
+        counts = self.staged_all.groupBy("run_id").count().collect() if paths else []
+        self.staged_counts = {r[0]: r[1] for r in counts}
         self.current_bookmark = done[-1].bookmark_after if done else self.initial_bookmark()
         return done
 
     def staged_run(self, run_id: int) -> DataFrame:
-        """One run's staged rows; the run folder is picked by partition pruning."""
+        """One run's staged rows; the run folders are picked by partition pruning."""
         return self.staged_all.where(F.col("run_id") == run_id).select(*STAGING_COLUMNS)
 
     def load_run(self, run: dict, record_progress: bool = True) -> RunReport:
@@ -295,6 +326,8 @@ class IncrementalLoad:
         return self.fact.read().select(*FACT_COLUMNS)
 
 
+STAGED_INDEX_SCHEMA = "segment bigint, runs array<bigint>"
+
 PROGRESS_SCHEMA = (
     "run_id bigint, bookmark_before timestamp_ntz, lower_bound timestamp_ntz, "
     "staged_rows bigint, inserted_rows bigint, bookmark_after timestamp_ntz"

@@ -144,3 +144,18 @@ def test_marts_refreshed_across_sessions_equal_a_full_rebuild(spark, scratch):
     for name, build in marts.MART_BUILDERS.items():
         row = quality.table_agreement(name, load.mart(name).read(), build(facts), loading.MART_KEYS[name]).first()
         assert row["agrees"], row
+
+
+def test_runs_landing_between_sessions_are_staged_later(spark, scratch):
+    folder = data_dir("sf0.001")
+    recs = tables.trip_records(spark, folder)
+    runs = tables.fetch_runs(spark, folder)
+    stored = tables.stored_trips(spark, folder)
+    work = f"{scratch}/inc"
+    # Day one: only the first five runs have landed, and the run table knows only them.
+    early = loading.IncrementalLoad(spark, recs.where("run_id <= 5"), runs.where("run_id <= 5"), stored, work)
+    assert len(early.run()) == 5
+    later = loading.IncrementalLoad(spark, recs, runs, stored, work)
+    assert [r.run_id for r in later.run()] == list(range(6, 17))
+    assert not diff(spark_rows(later.facts()), spark_rows(jobs.incremental_load(spark, folder)))
+    assert sorted(loading.IncrementalLoad(spark, recs, runs, stored, work).staged_index()) == [1, 2]
