@@ -106,17 +106,22 @@ def staging_order(staged: DataFrame) -> DataFrame:
     return staged.select(*head, *tail)
 
 
-def stage_trips(records: DataFrame, within: list[str] | None = None, **limits) -> DataFrame:
+def stage_trips(
+    records: DataFrame, within: list[str] | None = None, keep: list[str] | None = None, **limits
+) -> DataFrame:
     """Landed records to one typed staging row per trip, the first in feed order.
 
     Deduplication runs on the raw text (``trip_id`` is not parsed), so only the
     kept record of each trip is parsed. ``within`` names columns that scope the
-    deduplication (``["run_id"]`` stages each run on its own); they are kept last.
+    deduplication (``["run_id"]`` stages each run on its own); ``keep`` names
+    landing columns of the kept record to carry along (``["run_id"]`` gives the
+    run that first delivered the trip). Both are kept last.
     """
     within = list(within or [])
+    carried = within + [c for c in (keep or []) if c not in within]
     firsts = first_per_trip(drop_geojson(records), key=[*within, "trip_id"])
-    staged = with_derived(type_trips(firsts, keep=within), **limits)
-    landing = [c for c in LANDING_COLUMNS if c in staged.columns and c not in within]
+    staged = with_derived(type_trips(firsts, keep=carried), **limits)
+    landing = [c for c in LANDING_COLUMNS if c in staged.columns and c not in carried]
     return staging_order(staged.drop(*landing))
 
 

@@ -337,19 +337,15 @@ PROGRESS_SCHEMA = (
 def lookback_losses(records: DataFrame, stored: DataFrame, facts: DataFrame) -> DataFrame:
     """Staged trips that neither were stored before nor reached the fact table.
 
-    ``first_run`` is the run of a trip's first record; since feed order starts
-    with the run, that is the smallest run id among its records.
+    ``first_run`` is the run of the trip's first record, which staging keeps.
     """
-    staged = stage_trips(records).where(F.col("trip_id").isNotNull())
-    first_runs = records.where(F.col("trip_id").isNotNull()).groupBy("trip_id").agg(
-        F.min("run_id").alias("first_run")
-    )
+    staged = stage_trips(records, keep=["run_id"]).where(F.col("trip_id").isNotNull())
     lost = (
-        staged.select("trip_id", "trip_start_timestamp")
+        staged.select("trip_id", F.col("run_id").alias("first_run"), "trip_start_timestamp")
         .join(stored.select("trip_id"), "trip_id", "left_anti")
         .join(facts.select("trip_id"), "trip_id", "left_anti")
     )
-    return lost.join(first_runs, "trip_id").select(
+    return lost.select(
         "trip_id",
         "first_run",
         "trip_start_timestamp",

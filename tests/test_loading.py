@@ -110,6 +110,11 @@ def test_lookback_losses_are_the_missing_trips(spark):
     lost = jobs.lookback_losses(spark, folder).collect()
     assert {r["trip_id"] for r in lost} == staged - stored - inserted
     assert {r["reason"] for r in lost} <= {"null_start", "before_lookback"}
+    first_runs: dict = {}
+    for r in tables.trip_records(spark, folder).select("trip_id", "run_id").collect():
+        if r[0] is not None:
+            first_runs[r[0]] = min(first_runs.get(r[0], r[1]), r[1])
+    assert all(r["first_run"] == first_runs[r["trip_id"]] for r in lost)
 
 
 def test_fact_daily_kpis_summarises_the_loaded_facts(spark):
