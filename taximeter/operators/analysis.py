@@ -121,18 +121,20 @@ def fare_regression(trips: DataFrame) -> DataFrame:
     )
 
 
-def fold_name(name: str | None) -> str | None:
-    """Edge white space removed, compatibility-decomposed, marks dropped, lower-cased."""
-    if name is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", name.strip())
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
+def _name_folder():
+    def fold_name(name: str | None) -> str | None:
+        """Edge white space removed, compatibility-decomposed, marks dropped, lower-cased."""
+        if name is None:
+            return None
+        decomposed = unicodedata.normalize("NFKD", name.strip())
+        return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
 
+    return fold_name
 
-@F.pandas_udf(T.StringType())
-def folded(names: pd.Series) -> pd.Series:
-    """Vectorised ``fold_name`` over a batch of distinct names."""
-    return names.map(fold_name)
+
+# Built in a closure so that Spark ships the function itself to Python workers
+# rather than a reference that needs this package installed there.
+fold_name = _name_folder()
 
 
 def company_variants(trips: DataFrame) -> DataFrame:
@@ -141,6 +143,10 @@ def company_variants(trips: DataFrame) -> DataFrame:
     Names are first counted per exact spelling (a partial aggregate), so the
     Python fold runs once per distinct spelling, not once per trip.
     """
+    def fold_batch(names: pd.Series) -> pd.Series:
+        return names.map(fold_name)
+
+    folded = F.pandas_udf(fold_batch, T.StringType())
     spellings = trips.where(F.col("company").isNotNull()).groupBy("company").agg(
         F.count(F.lit(1)).alias("trips")
     )
