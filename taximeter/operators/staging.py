@@ -27,7 +27,6 @@ from taximeter.schemas import (
     GEOJSON_COLUMNS,
     LANDING_COLUMNS,
     MONEY_FIELDS,
-    PASS_THROUGH,
     SOURCE_COLUMNS,
     STAGING_COLUMNS,
     TIME_FIELDS,
@@ -145,7 +144,6 @@ def load_counts(records: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "PASS_THROUGH",
     "drop_geojson",
     "first_per_trip",
     "load_counts",

@@ -66,9 +66,4 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/taximeter/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for the few helpers that need a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-__all__ = ["build_session", "checkpoint_root", "fresh_folder", "local_path"]
+__all__ = ["build_session", "checkpoint_root", "fresh_folder"]

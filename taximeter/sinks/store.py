@@ -53,29 +53,6 @@ class Folder:
     def committed(self, name: str) -> bool:
         return self.exists(f"{name}/_SUCCESS")
 
-    def write_text(self, name: str, text: str) -> str:
-        target = self._jvm.org.apache.hadoop.fs.Path(self.child(name))
-        stream = self._fs.create(target, True)
-        try:
-            stream.write(bytearray(text.encode("utf-8")))
-        finally:
-            stream.close()
-        return self.child(name)
-
-    def read_text(self, name: str) -> str:
-        target = self._jvm.org.apache.hadoop.fs.Path(self.child(name))
-        stream = self._fs.open(target)
-        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        try:
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(str(line))
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            reader.close()
-
     def rename(self, source: str, target: str) -> bool:
         path = self._jvm.org.apache.hadoop.fs.Path
         return bool(self._fs.rename(path(source), path(target)))
@@ -293,13 +270,6 @@ class ProgressLog:
     def entries(self) -> dict[int, str]:
         return _entries(self.folder, "p")
 
-    def last(self) -> tuple[int, DataFrame] | None:
-        entries = self.entries()
-        if not entries:
-            return None
-        number = max(entries)
-        return number, self.spark.read.parquet(entries[number])
-
     def record(self, number: int, row: DataFrame) -> str:
         done = self.entries().get(number)
         if done is not None:
