@@ -164,3 +164,17 @@ def test_runs_landing_between_sessions_are_staged_later(spark, scratch):
     assert [r.run_id for r in later.run()] == list(range(6, 17))
     assert not diff(spark_rows(later.facts()), spark_rows(jobs.incremental_load(spark, folder)))
     assert sorted(loading.IncrementalLoad(spark, recs, runs, stored, work).staged_index()) == [1, 2]
+
+
+def test_new_staging_replaces_the_old_for_readers(spark, scratch):
+    import os
+
+    from taximeter.plans.staging import read_staging, write_staging
+
+    target = f"{scratch}/staging"
+    first = write_staging(records(spark, {"trip_id": "a"}, {"trip_id": "a", "pos": 5}), target)
+    assert (first.rows_read, first.rows_kept, first.duplicates_removed) == (2, 1, 1)
+    write_staging(records(spark, {"trip_id": "b"}, {"trip_id": "c", "fare": "-1"}), target)
+    assert sorted(r["trip_id"] for r in read_staging(spark, target).collect()) == ["b", "c"]
+    version = [d for d in os.listdir(target) if d.startswith("v000002")][0]
+    assert any(d.startswith("trip_date=") for d in os.listdir(f"{target}/{version}"))
