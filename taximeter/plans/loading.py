@@ -133,8 +133,10 @@ class IncrementalLoad:
         stored: DataFrame,
         workdir: str,
         refresh_marts: bool = True,
+        compact_every: int = 32,
     ):
         self.spark = spark
+        self.compact_every = compact_every
         self.records = records
         self.runs = runs
         self.stored = stored
@@ -301,6 +303,8 @@ class IncrementalLoad:
                 break
             loaded.append(self.load_run(run))
         self.refresh_marts()
+        # Many small per-run segments slow every later read; fold them into one base.
+        self.fact.compact(min_segments=self.compact_every)
         return loaded
 
     def interrupted_run(self, stop_before_progress: int) -> list[RunReport]:

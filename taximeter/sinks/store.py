@@ -189,8 +189,19 @@ class SegmentedTable:
     def segments(self) -> dict[int, str]:
         return _entries(self.folder, "s")
 
+    def bases(self) -> dict[int, str]:
+        """Committed compactions, by the last segment number each one covers."""
+        return _entries(self.folder, "b")
+
+    def current_paths(self) -> list[str]:
+        """The latest base, if any, and every segment after it."""
+        bases = self.bases()
+        covered = max(bases) if bases else 0
+        newer = [p for n, p in sorted(self.segments().items()) if n > covered]
+        return ([bases[covered]] if bases else []) + newer
+
     def read(self) -> DataFrame | None:
-        paths = [p for _, p in sorted(self.segments().items())]
+        paths = self.current_paths()
         if not paths:
             return None
         reader = self.spark.read
@@ -198,6 +209,23 @@ class SegmentedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(*paths)
 
+    def compact(self, min_segments: int = 2) -> str | None:
+        """Rewrite the current rows as one base covering every committed segment.
+
+        Readers switch to the base once it is committed; the segments stay in
+        place (replays still find them by number). Skipped when fewer than
+        ``min_segments`` segments are newer than the latest base.
+        """
+        segments = self.segments()
+        bases = self.bases()
+        covered = max(bases) if bases else 0
+        if not segments or sum(1 for n in segments if n > covered) < min_segments:
+            return None
+        last = max(segments)
+        target = _new_entry(self.folder, "b", last)
+        self.read().write.mode("errorifexists").parquet(target)
+        return target
+
     def next_number(self) -> int:
         segments = self.segments()
         return (max(segments) if segments else 0) + 1

@@ -178,3 +178,20 @@ def test_new_staging_replaces_the_old_for_readers(spark, scratch):
     assert sorted(r["trip_id"] for r in read_staging(spark, target).collect()) == ["b", "c"]
     version = [d for d in os.listdir(target) if d.startswith("v000002")][0]
     assert any(d.startswith("trip_date=") for d in os.listdir(f"{target}/{version}"))
+
+
+def test_compaction_changes_no_rows_and_replays_still_skip(spark, scratch):
+    folder = data_dir("sf0.001")
+    args = (
+        tables.trip_records(spark, folder),
+        tables.fetch_runs(spark, folder),
+        tables.stored_trips(spark, folder),
+        f"{scratch}/inc",
+    )
+    load = loading.IncrementalLoad(spark, *args, refresh_marts=False, compact_every=3)
+    load.run(max_runs=4)
+    assert load.fact.bases()
+    loading.IncrementalLoad(spark, *args, refresh_marts=False, compact_every=3).run()
+    final = loading.IncrementalLoad(spark, *args, refresh_marts=False, compact_every=3)
+    assert len(final.fact.current_paths()) <= 3
+    assert not diff(spark_rows(final.facts()), spark_rows(jobs.incremental_load(spark, folder)))
