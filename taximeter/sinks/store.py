@@ -91,8 +91,11 @@ def partitioned_write(
     across several, instead of every task writing a file for every value.
     ``metrics`` are observed right before the writer, in the final stage, so a
     map stage recomputed after a lost executor cannot count rows twice.
+    Without adaptive execution a rebalance would be a plain hash repartition
+    (one task per busy value), so it is then left out.
     """
-    if partition_by:
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    if partition_by and adaptive:
         rows = rows.hint("rebalance", *partition_by)
     if observation is not None and metrics:
         rows = rows.observe(observation, *metrics)
