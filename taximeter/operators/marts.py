@@ -185,25 +185,36 @@ def zone_coords(trips: DataFrame) -> DataFrame:
     )
 
 
-def payment_kpis(trips: DataFrame, keep_null_company: bool = False) -> DataFrame:
+# Collation under which company spellings differing only by case, accents or
+# trailing spaces compare equal (leading spaces are trimmed first).
+LOOSE_COMPANY = "UNICODE_CI_AI_RTRIM"
+
+
+def payment_kpis(trips: DataFrame, keep_null_company: bool = False, merge_spellings: bool = False) -> DataFrame:
     """Per date, payment type and company (compared exactly), clean trips.
 
     Trips missing any key are left out. With ``keep_null_company`` a missing
-    company is grouped as the empty name instead.
+    company is grouped as the empty name instead. With ``merge_spellings``
+    spellings of one company that differ only by case, accents or edge spaces
+    form one group, reported under its smallest spelling.
     """
     keys = ["trip_date", "payment_type", "company"]
     if keep_null_company:
         trips = trips.fillna({"company": ""})
+    measures = [
+        trip_count().alias("total_trips"),
+        money_total("trip_total").alias("total_revenue"),
+        money_total("tips").alias("total_tips"),
+        money_total("fare").alias("total_fare"),
+    ]
+    rows = trips.where(clean()).dropna(subset=keys)
+    if not merge_spellings:
+        return rows.groupBy(*keys).agg(*measures)
+    loose = F.collate(F.ltrim("company"), LOOSE_COMPANY).alias("_company")
     return (
-        trips.where(clean())
-        .dropna(subset=keys)
-        .groupBy(*keys)
-        .agg(
-            trip_count().alias("total_trips"),
-            money_total("trip_total").alias("total_revenue"),
-            money_total("tips").alias("total_tips"),
-            money_total("fare").alias("total_fare"),
-        )
+        rows.groupBy("trip_date", "payment_type", loose)
+        .agg(F.min("company").alias("company"), *measures)
+        .select(*keys, *[m for m in ("total_trips", "total_revenue", "total_tips", "total_fare")])
     )
 
 

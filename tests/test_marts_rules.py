@@ -137,3 +137,18 @@ def test_transforms_stay_in_the_jvm(spark):
                  "run_delivery_profile", "fare_regression", "taxi_daily_activity", "residual_top10"):
         plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "EvalPython" not in plan, name
+
+
+def test_company_spellings_merge_on_request(spark):
+    staged = stage_trips(
+        records(
+            spark,
+            {"trip_id": "a", "company": "Étoile Taxi"},
+            {"trip_id": "b", "company": "etoile taxi"},
+            {"trip_id": "c", "company": " Etoile Taxi "},
+            {"trip_id": "d", "company": "Other"},
+        )
+    )
+    rows = marts.payment_kpis(staged, merge_spellings=True).collect()
+    assert sorted((r["company"], r["total_trips"]) for r in rows) == [(" Etoile Taxi ", 3), ("Other", 1)]
+    assert marts.payment_kpis(staged, merge_spellings=True).schema == marts.payment_kpis(staged).schema
