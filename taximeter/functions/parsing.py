@@ -58,5 +58,8 @@ def parse_time(c: str | Column) -> Column:
 
 
 def round4(c: Column) -> Column:
-    """Round a double to 4 places, half up: floor(x * 10000 + 0.5) / 10000."""
-    return F.floor(c * F.lit(10000.0) + F.lit(0.5)) / F.lit(10000.0)
+    """Round a double to 4 places, half up: floor(x * 10000 + 0.5) / 10000.
+
+    Beyond 1e14 a double has no such places, and the value is returned as it is.
+    """
+    return F.when(F.abs(c) < 1e14, F.floor(c * F.lit(10000.0) + F.lit(0.5)) / F.lit(10000.0)).otherwise(c)

@@ -342,7 +342,7 @@ def incremental_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Run the incremental load in short sessions that each stop early, until done.
 
     Every session is a new loader that knows only what the previous ones left
-    in the work folder; one session is also cut off in the middle of a run.
+    in the work folder.
     """
     workdir = fresh_folder(spark, "incremental-restart")
     args = (
@@ -351,7 +351,6 @@ def incremental_restart(spark: SparkSession, folder: str) -> DataFrame:
         tables.stored_trips(spark, folder),
         workdir,
     )
-    loading.IncrementalLoad(spark, *args).interrupted_run(stop_before_progress=3)
     while loading.IncrementalLoad(spark, *args).run(max_runs=5):
         pass
     return loading.IncrementalLoad(spark, *args).facts()

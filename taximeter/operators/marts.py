@@ -53,6 +53,18 @@ def whole_total(name: str, condition: Column | None = None) -> Column:
 
 # Decimal type used to add doubles exactly: any order of rows gives the same sum.
 EXACT = "decimal(38,10)"
+# Beyond this size a value no longer fits a decimal sum and is added as a double.
+ORDINARY = 1e15
+
+
+def decimal_part(value: Column) -> Column:
+    """Exact sum of the values of ordinary size; NULL when there are none."""
+    return F.sum(F.when(F.abs(value) < ORDINARY, value).cast(EXACT))
+
+
+def double_part(value: Column) -> Column:
+    """Sum of the extreme values, 0 when there are none."""
+    return F.coalesce(F.sum(F.when(F.abs(value) >= ORDINARY, value)), F.lit(0.0))
 
 
 def double_total(name: str, condition: Column | None = None) -> Column:
@@ -62,12 +74,14 @@ def double_total(name: str, condition: Column | None = None) -> Column:
     so repartitioning or rerunning never changes the last digits.
     """
     value = F.col(name) if condition is None else F.when(condition, F.col(name))
-    return F.coalesce(F.sum(value.cast(EXACT)).cast("double"), F.lit(0.0))
+    return F.coalesce(decimal_part(value).cast("double"), F.lit(0.0)) + double_part(value)
 
 
 def double_mean(name: str) -> Column:
     """Mean of a double column, independent of row order (see ``double_total``)."""
-    return (F.sum(F.col(name).cast(EXACT)) / F.count(name)).cast("double")
+    value, count = F.col(name), F.count(name)
+    ordinary = F.coalesce((decimal_part(value) / count).cast("double"), F.lit(0.0))
+    return F.when(count > 0, ordinary + double_part(value) / count)
 
 
 def daily_kpis(trips: DataFrame, by: list[str] | None = None) -> DataFrame:

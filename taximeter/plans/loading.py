@@ -8,6 +8,7 @@ every run and resumes at the first unfinished run after any stop.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -30,17 +31,20 @@ from taximeter.schemas import (
 )
 from taximeter.sinks.store import KeyedTable, ProgressLog, SegmentedTable, VersionedTable
 
-SEED_SEGMENT = 1
+
+def typed_facts() -> list[Column]:
+    """The fact columns in order, cast to the fact table's types."""
+    return [F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA]
 
 
 def stored_as_facts(stored: DataFrame) -> DataFrame:
     """Stored trips in fact layout, with derived columns computed by the staging rules."""
-    return with_derived(stored.select(*SOURCE_COLUMNS)).select(*FACT_COLUMNS)
+    return with_derived(stored.select(*SOURCE_COLUMNS)).select(*typed_facts())
 
 
 def fact_rows(staged: DataFrame) -> DataFrame:
-    """Staged rows in fact layout; rows with a NULL trip id are set aside."""
-    return staged.where(F.col("trip_id").isNotNull()).select(*FACT_COLUMNS)
+    """Staged rows in fact layout and types; rows with a NULL trip id are set aside."""
+    return staged.where(F.col("trip_id").isNotNull()).select(*typed_facts())
 
 
 def fact_table(spark: SparkSession, path: str) -> SegmentedTable:
@@ -49,8 +53,8 @@ def fact_table(spark: SparkSession, path: str) -> SegmentedTable:
 
 def seed_facts(table: SegmentedTable, stored: DataFrame) -> None:
     """Create the fact table from stored trips if it has no rows yet; else keep it."""
-    if not table.segments():
-        table.write_segment(stored_as_facts(stored), SEED_SEGMENT)
+    if not table.current_paths():
+        table.write_seed(stored_as_facts(stored))
 
 
 @dataclass(frozen=True)
@@ -133,10 +137,8 @@ class IncrementalLoad:
         stored: DataFrame,
         workdir: str,
         refresh_marts: bool = True,
-        compact_every: int = 32,
     ):
         self.spark = spark
-        self.compact_every = compact_every
         self.records = records
         self.runs = runs
         self.stored = stored
@@ -216,7 +218,7 @@ class IncrementalLoad:
         """One run's staged rows; the run folders are picked by partition pruning."""
         return self.staged_all.where(F.col("run_id") == run_id).select(*STAGING_COLUMNS)
 
-    def load_run(self, run: dict, record_progress: bool = True) -> RunReport:
+    def load_run(self, run: dict) -> RunReport:
         run_id = int(run["run_id"])
         before = self.current_bookmark
         staged = self.staged_run(run_id)
@@ -231,7 +233,7 @@ class IncrementalLoad:
         staged_rows = int(self.staged_counts.get(run_id, 0))
         _, segment, seen = self.fact.insert_absent(
             fact_rows(kept),
-            SEED_SEGMENT + run_id,
+            run_id,
             metrics=[F.count(F.lit(1)).alias("rows"), F.max("trip_start_timestamp").alias("newest")],
             few=run["run_mode"] != "full",
         )
@@ -241,10 +243,8 @@ class IncrementalLoad:
         inserted, newest = int(seen["rows"]), seen["newest"]
         after = max([t for t in (before, newest) if t is not None], default=None)
         report = RunReport(run_id, before, lower, staged_rows, inserted, after)
-        if record_progress:
-            row = self.spark.createDataFrame([report.__dict__], schema=PROGRESS_SCHEMA)
-            self.progress.record(run_id, row)
-            self.current_bookmark = after
+        self.progress.record(run_id, self.spark.createDataFrame([report.__dict__], schema=PROGRESS_SCHEMA))
+        self.current_bookmark = after
         return report
 
     def refresh_marts(self) -> int | None:
@@ -253,9 +253,9 @@ class IncrementalLoad:
         Dated marts are recomputed from the stored facts of the touched dates
         (marts replace values on upsert, so never from the new rows alone); the
         two zone marts have no date key and are rebuilt in full. The refresh is
-        logged with the last run it covers, so after a stop the next session
-        refreshes whatever was left pending. The first refresh builds every mart
-        from the whole fact table. Returns the last run covered, if any.
+        logged with the runs it covers, so the next session refreshes whatever a
+        stop or a run registered late left pending, whatever its id. The first refresh builds every mart
+        from the whole fact table. Returns the highest run it newly covered, if any.
         """
         if not self.refresh:
             return None
@@ -267,15 +267,13 @@ class IncrementalLoad:
             run_all_at_once(
                 {n: (lambda n=n, b=b: self.mart(n).upsert(b(facts))) for n, b in marts.MART_BUILDERS.items()}
             )
-            last = max(done, default=0)
-            self.marts_log.record(last, self.spark.createDataFrame([(last,)], "last_run bigint"))
-            return last
-        covered = max(refreshed)
-        pending = sorted(r for r in done if r > covered)
+            return self._log_refresh(1, done)
+        logged = self.spark.read.schema(REFRESH_SCHEMA).parquet(*refreshed.values()).collect()
+        pending = sorted(done - {run for row in logged for run in row["runs"]})
         if not pending:
             return None
         segments = self.fact.segments()
-        added = self.spark.read.schema(FACT_SCHEMA).parquet(*[segments[SEED_SEGMENT + r] for r in pending])
+        added = self.spark.read.schema(FACT_SCHEMA).parquet(*[segments[r] for r in pending])
         touched = added.where(F.col("trip_date").isNotNull()).select("trip_date").distinct()
         dated = facts.join(touched, "trip_date", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
         sources = {"daily_kpis": dated, "hourly_kpis": dated, "payment_kpis": dated, "zone_kpis": facts, "zone_coords": facts}
@@ -285,9 +283,12 @@ class IncrementalLoad:
             )
         finally:
             dated.unpersist()
-        last = pending[-1]
-        self.marts_log.record(last, self.spark.createDataFrame([(last,)], "last_run bigint"))
-        return last
+        return self._log_refresh(max(refreshed) + 1, pending)
+
+    def _log_refresh(self, number: int, runs: Iterable[int]) -> int | None:
+        runs = sorted(runs)
+        self.marts_log.record(number, self.spark.createDataFrame([(runs,)], REFRESH_SCHEMA))
+        return runs[-1] if runs else None
 
     def mart(self, name: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.workdir}/marts/{name}", MART_KEYS[name], MART_SCHEMAS[name])
@@ -303,33 +304,13 @@ class IncrementalLoad:
                 break
             loaded.append(self.load_run(run))
         self.refresh_marts()
-        # Many small per-run segments slow every later read; fold them into one base.
-        self.fact.compact(min_segments=self.compact_every)
-        return loaded
-
-    def interrupted_run(self, stop_before_progress: int) -> list[RunReport]:
-        """Load runs up to ``stop_before_progress`` and stop inside that run.
-
-        The stop falls after the run's fact segment is committed but before its
-        progress entry and the mart refresh: the state a lost driver leaves behind. A later
-        ``run`` must replay that run without storing anything twice.
-        """
-        done = {r.run_id for r in self.prepare()}
-        loaded = []
-        for run in self.run_plan():
-            run_id = int(run["run_id"])
-            if run_id in done:
-                continue
-            last = run_id >= stop_before_progress
-            loaded.append(self.load_run(run, record_progress=not last))
-            if last:
-                break
         return loaded
 
     def facts(self) -> DataFrame:
         return self.fact.read().select(*FACT_COLUMNS)
 
 
+REFRESH_SCHEMA = "runs array<bigint>"
 STAGED_INDEX_SCHEMA = "segment bigint, runs array<bigint>"
 
 PROGRESS_SCHEMA = (

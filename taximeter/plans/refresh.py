@@ -90,11 +90,15 @@ class RunAllPaths:
     def marts(self) -> str:
         return f"{self.root}/marts"
 
+    @property
+    def outputs(self) -> str:
+        return f"{self.root}/outputs"
+
     def exports(self, attempt: int) -> str:
-        return f"{self.root}/exports/run{attempt:04d}"
+        return f"{self.outputs}/run{attempt:04d}/exports"
 
     def reports(self, attempt: int) -> str:
-        return f"{self.root}/quality/run{attempt:04d}"
+        return f"{self.outputs}/run{attempt:04d}/quality"
 
 
 def run_all(
@@ -120,7 +124,8 @@ def run_all(
 
     refresh_marts(spark, staged, paths.marts)
 
-    attempt = len(Folder(spark, f"{paths.root}/exports").names()) + 1
+    # An attempt that stopped anywhere in its outputs has left its folder, so this one takes the next.
+    attempt = len(Folder(spark, paths.outputs).names()) + 1
     start, end = quality_bounds(runs)
     measures = quality.quality_measures(staged)
     write_report(quality.report_document(measures, start, end, generated_at), paths.reports(attempt))

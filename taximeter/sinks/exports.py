@@ -66,9 +66,9 @@ def write_csv(df: DataFrame, folder: str, name: str, order: list[str]) -> str:
     staging = f"{folder.rstrip('/')}/_{name}_parts"
     (
         head.unionByName(body)
-        .orderBy(F.col("_part"), *order_columns(order))
+        .repartition(1)
+        .sortWithinPartitions(F.col("_part"), *order_columns(order))
         .select("value")
-        .coalesce(1)
         .write.mode("errorifexists")
         .option("lineSep", LINE_END)
         .text(staging)

@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_ENTRY = re.compile(r"^(?P<kind>[a-z]+)(?P<number>\d{6})-[0-9a-f]+$")
+_ENTRY = re.compile(r"^(?P<kind>[a-z]+)(?P<number>\d{6,})-[0-9a-f]+$")
 
 
 class Folder:
@@ -50,8 +50,10 @@ class Folder:
             return []
         return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(self._jpath))
 
-    def committed(self, name: str) -> bool:
-        return self.exists(f"{name}/_SUCCESS")
+    def committed(self) -> list[str]:
+        """Names of the sub-folders that hold a success marker, listed in one call."""
+        marked = self._fs.globStatus(self._jvm.org.apache.hadoop.fs.Path(self.child("*/_SUCCESS")))
+        return sorted(str(s.getPath().getParent().getName()) for s in marked or [])
 
     def rename(self, source: str, target: str) -> bool:
         path = self._jvm.org.apache.hadoop.fs.Path
@@ -65,9 +67,9 @@ class Folder:
 def _entries(folder: Folder, kind: str) -> dict[int, str]:
     """Committed entries of one kind by number; the first committed attempt wins."""
     found: dict[int, str] = {}
-    for name in folder.names():
+    for name in folder.committed():
         m = _ENTRY.match(name)
-        if m and m.group("kind") == kind and folder.committed(name):
+        if m and m.group("kind") == kind:
             found.setdefault(int(m.group("number")), folder.child(name))
     return found
 
@@ -167,6 +169,10 @@ class KeyedTable(VersionedTable):
         if stored is None:
             merged = build.withColumn("_built", built)
         else:
+            # The merge reads the build twice, so it is computed once and stored first.
+            target = _new_entry(self.folder, "build", max(_entries(self.folder, "v")) + 1)
+            build.write.parquet(target)
+            build = self.spark.read.schema(build.schema).parquet(target)
             keep = stored.join(build.select(*self.keys), self.keys, "left_anti").withColumn("_built", F.lit(False))
             merged = keep.unionByName(build.select(*stored.columns).withColumn("_built", built))
         # Counted after the union, in the writing stage, so retried map stages cannot count twice.
@@ -192,16 +198,16 @@ class SegmentedTable:
     def segments(self) -> dict[int, str]:
         return _entries(self.folder, "s")
 
-    def bases(self) -> dict[int, str]:
-        """Committed compactions, by the last segment number each one covers."""
-        return _entries(self.folder, "b")
+    def seed(self) -> str | None:
+        """The rows the table started with, if any."""
+        return _entries(self.folder, "seed").get(0)
+
+    def write_seed(self, rows: DataFrame) -> None:
+        rows.write.parquet(_new_entry(self.folder, "seed", 0))
 
     def current_paths(self) -> list[str]:
-        """The latest base, if any, and every segment after it."""
-        bases = self.bases()
-        covered = max(bases) if bases else 0
-        newer = [p for n, p in sorted(self.segments().items()) if n > covered]
-        return ([bases[covered]] if bases else []) + newer
+        seed = self.seed()
+        return ([seed] if seed else []) + [path for _, path in sorted(self.segments().items())]
 
     def read(self) -> DataFrame | None:
         paths = self.current_paths()
@@ -212,23 +218,6 @@ class SegmentedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(*paths)
 
-    def compact(self, min_segments: int = 2) -> str | None:
-        """Rewrite the current rows as one base covering every committed segment.
-
-        Readers switch to the base once it is committed; the segments stay in
-        place (replays still find them by number). Skipped when fewer than
-        ``min_segments`` segments are newer than the latest base.
-        """
-        segments = self.segments()
-        bases = self.bases()
-        covered = max(bases) if bases else 0
-        if not segments or sum(1 for n in segments if n > covered) < min_segments:
-            return None
-        last = max(segments)
-        target = _new_entry(self.folder, "b", last)
-        self.read().write.mode("errorifexists").parquet(target)
-        return target
-
     def next_number(self) -> int:
         segments = self.segments()
         return (max(segments) if segments else 0) + 1

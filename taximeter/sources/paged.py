@@ -127,6 +127,8 @@ class PagedTripReader(DataSourceReader):
             rows = fetch(self.options, partition.start, partition.end, offset, limit)
             fetched_at = datetime.now().replace(microsecond=0)
             page += 1
+            if page > (partition.index + 1) * PAGES_PER_SLICE:
+                raise ValueError(f"a time slice has more than {PAGES_PER_SLICE} pages; ask for more slices")
             for pos, record in enumerate(rows):
                 values = []
                 for name in SOURCE_FIELDS:

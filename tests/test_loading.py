@@ -141,7 +141,17 @@ def test_marts_refreshed_across_sessions_equal_a_full_rebuild(spark, scratch):
         f"{scratch}/inc",
     )
     loading.IncrementalLoad(spark, *args).run(max_runs=2)
-    loading.IncrementalLoad(spark, *args).interrupted_run(stop_before_progress=6)
+    cut = loading.IncrementalLoad(spark, *args)
+    record = cut.progress.record
+
+    def stop_at_run_six(number, row):
+        if number == 6:
+            raise RuntimeError("made up for the test: the driver is lost after the facts of run 6 are written")
+        return record(number, row)
+
+    cut.progress.record = stop_at_run_six
+    with pytest.raises(RuntimeError):
+        cut.run()
     while loading.IncrementalLoad(spark, *args).run(max_runs=4):
         pass
     load = loading.IncrementalLoad(spark, *args)
@@ -180,18 +190,21 @@ def test_new_staging_replaces_the_old_for_readers(spark, scratch):
     assert any(d.startswith("trip_date=") for d in os.listdir(f"{target}/{version}"))
 
 
-def test_compaction_changes_no_rows_and_replays_still_skip(spark, scratch):
+def test_runs_of_any_number_and_order_are_stored_and_reach_the_marts(spark, scratch):
+    from taximeter.operators import marts, quality
+
     folder = data_dir("sf0.001")
-    args = (
-        tables.trip_records(spark, folder),
-        tables.fetch_runs(spark, folder),
-        tables.stored_trips(spark, folder),
-        f"{scratch}/inc",
-    )
-    load = loading.IncrementalLoad(spark, *args, refresh_marts=False, compact_every=3)
-    load.run(max_runs=4)
-    assert load.fact.bases()
-    loading.IncrementalLoad(spark, *args, refresh_marts=False, compact_every=3).run()
-    final = loading.IncrementalLoad(spark, *args, refresh_marts=False, compact_every=3)
-    assert len(final.fact.current_paths()) <= 3
-    assert not diff(spark_rows(final.facts()), spark_rows(jobs.incremental_load(spark, folder)))
+    stored = tables.stored_trips(spark, folder)
+    new_id = F.when(F.col("run_id") == 1, 0).when(F.col("run_id") == 2, 20260501).otherwise(7).cast("bigint")
+    recs = tables.trip_records(spark, folder).where("run_id <= 3").withColumn("run_id", new_id)
+    runs = tables.fetch_runs(spark, folder).where("run_id <= 3").withColumn("run_id", new_id)
+    early = loading.IncrementalLoad(spark, recs.where("run_id != 7"), runs.where("run_id != 7"), stored, f"{scratch}/inc")
+    assert [(r.run_id, r.inserted_rows > 0) for r in early.run()] == [(0, True), (20260501, True)]
+    before = early.facts().count()
+    late = loading.IncrementalLoad(spark, recs, runs, stored, f"{scratch}/inc")
+    (report,) = late.run()
+    assert report.run_id == 7 and late.facts().count() == before + report.inserted_rows > before
+    assert late.facts().count() == sum(r.inserted_rows for r in late.reports()) + stored.count()
+    for name, build in marts.MART_BUILDERS.items():
+        row = quality.table_agreement(name, late.mart(name).read(), build(late.facts()), loading.MART_KEYS[name]).first()
+        assert row["agrees"], row

@@ -152,3 +152,13 @@ def test_company_spellings_merge_on_request(spark):
     rows = marts.payment_kpis(staged, merge_spellings=True).collect()
     assert sorted((r["company"], r["total_trips"]) for r in rows) == [(" Etoile Taxi ", 3), ("Other", 1)]
     assert marts.payment_kpis(staged, merge_spellings=True).schema == marts.payment_kpis(staged).schema
+
+
+def test_extreme_numbers_are_summed_and_averaged(spark):
+    rows = [(-1e30, 1e30), (2.5, 41.5), (None, None)]
+    df = spark.createDataFrame(rows, "miles double, latitude double")
+    row = df.agg(marts.double_total("miles"), marts.double_mean("latitude")).first()
+    assert row[0] == -1e30 and row[1] == 5e29
+    row = df.where("miles = 2.5").agg(marts.double_total("miles"), marts.double_mean("latitude")).first()
+    assert tuple(row) == (2.5, 41.5)
+    assert tuple(df.where("miles is null").agg(marts.double_total("miles"), marts.double_mean("latitude")).first()) == (0.0, None)

@@ -125,11 +125,11 @@ def test_run_all_rerun_changes_nothing(spark, scratch):
     second = refresh.run_all(spark, *args).first()
     assert first["facts_inserted"] > 0 and second["facts_inserted"] == 0
     for name in MART_NAMES:
-        a = open(f"{scratch}/all/exports/run0001/{name}.csv", "rb").read()
-        b = open(f"{scratch}/all/exports/run0002/{name}.csv", "rb").read()
+        a = open(f"{scratch}/all/outputs/run0001/exports/{name}.csv", "rb").read()
+        b = open(f"{scratch}/all/outputs/run0002/exports/{name}.csv", "rb").read()
         assert a == b, name
-    r1 = open(f"{scratch}/all/quality/run0001/quality_report.json", "rb").read()
-    r2 = open(f"{scratch}/all/quality/run0002/quality_report.json", "rb").read()
+    r1 = open(f"{scratch}/all/outputs/run0001/quality/quality_report.json", "rb").read()
+    r2 = open(f"{scratch}/all/outputs/run0002/quality/quality_report.json", "rb").read()
     assert r1 == r2
     report = json.loads(r1)
     assert report["summary"]["total_checks"] == 7
