@@ -16,8 +16,8 @@ a null or empty text gets the score of a text without evidence.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,14 +31,25 @@ STEMS = (4, 6, 8)  # letters; 0 stands for the whole word
 INSULTS = frozenset("idiot idiots moron morons stupid dumb loser losers scum trash garbage pathetic worthless disgusting clown jerk fool creep ugly".split())
 
 
-def features(word: str) -> list[tuple[int, str]]:
-    """The whole word and its beginnings."""
-    return [(0, word), *[(n, word[:n]) for n in STEMS if len(word) >= n]]
+def features(word: str) -> list[str]:
+    """The whole word and its beginnings, each after its length."""
+    return [f"0{word}", *[f"{n}{word[:n]}" for n in STEMS if len(word) >= n]]
+
+
+class FeatureIds(dict):
+    """Numbers the features of each word."""
+
+    def __init__(self):
+        self.number: dict[str, int] = {}
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        self[word] = ids = tuple(self.number.setdefault(f, len(self.number)) for f in features(word))
+        return ids
 
 
 @dataclass
 class ToxicityModel:
-    weights: dict[tuple[int, str], float]
+    weights: dict[str, float]
     bias: float
     per_word: float  # of the logarithm of the number of words
     accuracy: dict[str, tuple[float, float]] = field(default_factory=dict)
@@ -62,7 +73,7 @@ class Scorer(dict):
     def score(self, text: str) -> float:
         words = set(WORD.findall(text.lower()))
         evidence = sum(map(self.__getitem__, words)) / max(1, len(words)) ** 0.5
-        total = self.model.bias + self.model.per_word * np.log1p(len(words)) + evidence
+        total = self.model.bias + self.model.per_word * np.log1p(max(1, len(words))) + evidence
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
@@ -90,44 +101,50 @@ def label_model(votes: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.nda
 
 def fit(texts: list[str], toxic: list[int], rounds: int = 400) -> ToxicityModel:
     """Fit the voters, the label model and the classifier on labelled texts."""
-    toxic = np.asarray(toxic, dtype=float)
-    words = [set(WORD.findall(t.lower())) for t in texts]
-    own = [Counter(f for w in ws for f in features(w)) for ws in words]
-    seen, bad = Counter(), Counter()
-    for counts, label in zip(own, toxic):
-        seen.update(counts.keys())
-        if label:
-            bad.update(counts.keys())
-    n, n_bad = len(texts), max(1.0, toxic.sum())
-    odds = {f: np.log((b + 0.1) / n_bad) - np.log((seen[f] - b + 0.5) / max(1.0, n - n_bad)) for f, b in bad.items() if b >= 4}
-    chosen = {f: i for i, f in enumerate(f for f, o in odds.items() if o > 1.2)}
-
-    known = np.array([len(ws & INSULTS) for ws in words])
+    toxic, n = np.asarray(toxic, dtype=float), len(texts)
+    ids, size, known = FeatureIds(), np.ones(n), np.zeros(n)
+    feats, counts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    lengths = np.zeros(n, dtype=np.int64)
+    for i, text in enumerate(texts):
+        words = set(WORD.findall(text.lower()))
+        size[i], known[i] = max(1, len(words)), len(words & INSULTS)
+        own, count = np.unique(np.fromiter(chain.from_iterable(map(ids.__getitem__, words)), dtype=np.int32), return_counts=True)
+        feats.append(own)
+        counts.append(count)
+        lengths[i] = len(own)
+    feat, count, row = np.concatenate(feats).astype(np.int64), np.concatenate(counts).astype(float), np.repeat(np.arange(n), lengths)
+    names = list(ids.number)
+    length = np.array([int(name[0]) for name in names], dtype=np.int64)
+    seen = np.bincount(feat, minlength=len(names))
+    bad = np.bincount(feat, toxic[row], minlength=len(names))
+    odds = np.log((bad + 0.1) / max(1.0, toxic.sum())) - np.log((seen - bad + 0.5) / max(1.0, n - toxic.sum()))
+    odds[bad < 4] = 0
+
     voters = {"annotator": toxic > 0, "insult": known > 0, "insults": known > 1}
-    size = np.array([max(1, len(ws)) for ws in words])
-    for length in (0, *STEMS):
-        sums = np.array([sum(odds[f] for f in counts if f[0] == length and odds.get(f, 0) > 2) for counts in own])
-        voters[f"first {length} letters" if length else "words"] = sums > 0.3 * np.sqrt(size) + 1
-    votes = np.stack(list(voters.values()), axis=1).astype(float)
-    posterior, rates = label_model(votes)
-
-    row = np.array([i for i, counts in enumerate(own) for f in counts if f in chosen], dtype=np.int64)
-    col = np.array([chosen[f] for counts in own for f in counts if f in chosen], dtype=np.int64)
-    value = np.array([c / root for counts, root in zip(own, np.sqrt(size)) for f, c in counts.items() if f in chosen])
-    long = np.log1p(np.array([len(ws) for ws in words]))
+    for letters in (0, *STEMS):
+        told = np.where((length == letters) & (odds > 2), odds, 0)
+        sums = np.bincount(row, told[feat], minlength=n)
+        voters[f"first {letters} letters" if letters else "words"] = sums > 0.3 * np.sqrt(size) + 1
+    posterior, rates = label_model(np.stack(list(voters.values()), axis=1).astype(float))
+
+    chosen = np.flatnonzero(odds > 1.2)
+    used = odds[feat] > 1.2
+    row, col = row[used], np.searchsorted(chosen, feat[used])
+    value = count[used] / np.sqrt(size[row])
+    long = np.log1p(size)
     weights, extra = np.zeros(len(chosen)), np.array([-2.0, 0.0])
-    step, moved, moved_extra = 1e-8 + np.zeros(len(chosen)), 0.5, np.full(2, 1e-8)
+    step, step_extra = np.full(len(chosen), 1e-8), np.full(2, 1e-8)
     for _ in range(rounds):  # gradient descent with a step for each weight
         total = np.bincount(row, value * weights[col], minlength=n) + extra[0] + extra[1] * long
         error = 1 / (1 + np.exp(-np.clip(total, -30, 30))) - posterior
         slope = np.bincount(col, value * error[row], minlength=len(chosen)) + 0.02 * weights
         slope_extra = np.array([error.sum(), (error * long).sum()])
         step += slope**2
-        moved_extra += slope_extra**2
-        weights -= moved * slope / np.sqrt(step)
-        extra -= moved * slope_extra / np.sqrt(moved_extra)
+        step_extra += slope_extra**2
+        weights -= 0.5 * slope / np.sqrt(step)
+        extra -= 0.5 * slope_extra / np.sqrt(step_extra)
     accuracy = {name: (float(a), float(1 - b)) for name, a, b in zip(voters, *rates)}
-    return ToxicityModel({f: float(weights[i]) for f, i in chosen.items()}, float(extra[0]), float(extra[1]), accuracy)
+    return ToxicityModel({names[f]: float(w) for f, w in zip(chosen, weights)}, float(extra[0]), float(extra[1]), accuracy)
 
 
 def fit_model(documents: DataFrame, labels: DataFrame, rows: int = ROWS, text: str = "text") -> ToxicityModel:
