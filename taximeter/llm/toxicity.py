@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS = 8_000
+ROWS = 5_000
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 6, 8)  # letters; 0 stands for the whole word
 # Common English insults.
