@@ -48,7 +48,8 @@ def fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
         .select("_row", "_text", "_kept", F.explode("_terms").alias("_hash"))
     )
     lanes = [F.sum(F.shiftrightunsigned("_hash", i).bitwiseAND(F.lit(LANE_MASK))).alias(f"_{i}") for i in range(LANES)]
-    counted = hashes.groupBy("_row", "_text").agg(F.first("_kept").alias("_kept"), F.count(F.lit(1)).alias("_n"), *lanes)
+    # As a grouping key, the struct leaves only numbers to aggregate, which Spark does by hash and without sorting the terms.
+    counted = hashes.groupBy("_row", "_text", "_kept").agg(F.count(F.lit(1)).alias("_n"), *lanes)
 
     def bit(place: int) -> Column:
         ones = F.shiftrightunsigned(f"_{place % LANES}", place // LANES * 32).bitwiseAND(F.lit((1 << 32) - 1))
@@ -57,7 +58,7 @@ def fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
 
     made = counted.select("_row", "_text", "_kept", reduce(Column.bitwiseOR, [bit(i) for i in range(BITS)]).alias("_print"))
     named = [F.max(F.when(F.col("_text") == i, F.col("_print"))).alias(name) for i, name in enumerate(texts.values())]
-    return made.groupBy("_row").agg(F.first("_kept").alias("_kept"), *named).select("_kept.*", *texts.values())
+    return made.groupBy("_row", "_kept").agg(*named).select("_kept.*", *texts.values())
 
 
 def distance(a: Column, b: Column) -> Column:
