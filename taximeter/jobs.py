@@ -19,12 +19,12 @@ from taximeter.operators.staging import load_counts as count_load
 from taximeter.operators.staging import stage_trips as stage
 from taximeter.plans import loading, refresh
 from taximeter.plans.staging import read_staging, write_staging
-from taximeter.schemas import FACT_COLUMNS, MART_KEYS, MART_SCHEMAS
+from taximeter.schemas import FACT_COLUMNS, MART_KEYS, MART_SCHEMAS, STAGING_SCHEMA
 from taximeter.session import fresh_folder
 from taximeter.sinks import jdbc
 from taximeter.sinks.exports import write_report
 from taximeter.sinks.store import KeyedTable, VersionedTable
-from taximeter.sources import landing, tables
+from taximeter.sources import landing, recorded, tables
 
 # Reports carry this time so that reruns write identical files.
 REPORT_TIME = datetime(2026, 5, 15, 0, 0, 0)
@@ -35,6 +35,13 @@ def staged(spark: SparkSession, folder: str) -> DataFrame:
     return stage(tables.trip_records(spark, folder))
 
 
+def staged_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows written once, for jobs that read them more than once."""
+    table = VersionedTable(spark, fresh_folder(spark, "staged-once"), STAGING_SCHEMA)
+    table.write_version(staged(spark, folder))
+    return table.read()
+
+
 def _keyed_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     build = marts.MART_BUILDERS[name](staged(spark, folder))
     table = KeyedTable(spark, fresh_folder(spark, name), MART_KEYS[name], MART_SCHEMAS[name])
@@ -211,7 +218,7 @@ def company_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_map(spark: SparkSession, folder: str) -> DataFrame:
-    trips = staged(spark, folder)
+    trips = staged_once(spark, folder)
     return dashboards.zone_map(marts.zone_kpis(trips), marts.zone_coords(trips))
 
 
@@ -220,7 +227,7 @@ def zone_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_geo_join(spark: SparkSession, folder: str) -> DataFrame:
-    trips = staged(spark, folder)
+    trips = staged_once(spark, folder)
     return dashboards.zone_geo_join(marts.zone_kpis(trips), marts.zone_coords(trips))
 
 
@@ -254,6 +261,16 @@ def complete_window(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.complete_window(staged(spark, folder))
 
 
+def revenue_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days whose revenue falls more than 20% below the mean of the seven days before."""
+    return analysis.revenue_alerts(marts.daily_kpis(staged(spark, folder)))
+
+
+def statistical_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that are unusual by the spread of all trips, beside the fixed outlier rules."""
+    return analysis.statistical_outliers(staged_once(spark, folder))
+
+
 def revised_trips(spark: SparkSession, folder: str) -> DataFrame:
     return feed.revised_trips(tables.trip_records(spark, folder))
 
@@ -391,6 +408,12 @@ def run_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- sources and sinks -----------------------------------------------------------------
+def paged_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the recorded pages of the feed again and compare them with what their runs landed."""
+    pages = recorded.followed_pages(tables.read_table(spark, folder, "feed_pages"))
+    return feed.compare_recording(pages, recorded.page_records(pages), tables.trip_records(spark, folder))
+
+
 def raw_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land every record as JSON Lines per run and page, then read the landing back."""
     target = fresh_folder(spark, "landing")

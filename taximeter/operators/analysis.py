@@ -9,6 +9,7 @@ quantile summary), whose buffers have a fixed size per group.
 from __future__ import annotations
 
 import unicodedata
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from pyspark.sql import types as T
 from taximeter.operators.marts import clean, money_total, whole_total
 
 PERCENTILES = (0.5, 0.9, 0.99)
+# Values this close to a bound count as equal to it.
+ROUNDING = 1e-6
 
 
 def taxi_daily_activity(trips: DataFrame) -> DataFrame:
@@ -163,6 +166,54 @@ def company_variants(trips: DataFrame) -> DataFrame:
     )
 
 
+def revenue_alerts(daily: DataFrame, drop: str = "0.2", days: int = 7) -> DataFrame:
+    """Days whose revenue lies more than ``drop`` below the mean of the ``days`` days before.
+
+    Days without a row do not count. Every day is handed to the days after it,
+    so no task sees the whole history; amounts are compared as exact decimals.
+    """
+    after = F.explode(F.sequence(F.lit(1), F.lit(days)))
+    past = daily.select("trip_date", F.col("total_revenue").alias("past"), after.alias("later")).select(
+        F.date_add("trip_date", F.col("later")).alias("trip_date"), "past"
+    )
+    sums = past.groupBy("trip_date").agg(F.sum("past").alias("sum"), F.count("past").alias("n"))
+    share = F.lit(1 - Decimal(drop))
+    mean = F.col("sum").cast("double") / F.col("n")
+    low = (F.col("sum") > 0) & (F.col("total_revenue") * F.col("n").cast("decimal(4,0)") < F.col("sum") * share)
+    return (
+        daily.join(sums, "trip_date")
+        .where(low)
+        .select(
+            "trip_date",
+            "total_revenue",
+            mean.alias("moving_average"),
+            (100 * (F.col("total_revenue").cast("double") / mean - 1)).alias("change_pct"),
+        )
+    )
+
+
+def statistical_outliers(trips: DataFrame, reach: float = 1.5) -> DataFrame:
+    """Trips whose duration, distance or fare lies far outside the middle half of all trips.
+
+    Quartiles are values of the data: the smallest that a quarter, or three
+    quarters, of the non-null values do not exceed. A value is unusual more than
+    ``reach`` times their distance beyond them. Equal values are counted before
+    the shuffle, so finding the quartiles takes memory for the distinct values only.
+    """
+    measures = {"trip_seconds": "unusual_seconds", "trip_miles": "unusual_miles", "fare": "unusual_fare"}
+    quartile = lambda c, p: F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY cast({c} as double))")
+    quartiles = [F.struct(quartile(c, 0.25).alias("q1"), quartile(c, 0.75).alias("q3")).alias(c) for c in measures]
+    bounds = trips.agg(F.struct(*quartiles)).scalar()
+
+    def unusual(c: str) -> Column:
+        q1, q3, value = F.col(f"_bounds.{c}.q1"), F.col(f"_bounds.{c}.q3"), F.col(c).cast("double")
+        beyond = reach * (q3 - q1) + ROUNDING
+        return F.coalesce((value < q1 - beyond) | (value > q3 + beyond), F.lit(False))
+
+    flagged = trips.withColumn("_bounds", bounds).select("trip_id", *[unusual(c).alias(name) for c, name in measures.items()], "is_outlier")
+    return flagged.where(" or ".join(measures.values()))
+
+
 def complete_window(trips: DataFrame, min_rows: float | None = None, days: int = 60) -> DataFrame:
     """The latest complete date and the ``days``-day window ending on it.
 

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
-from taximeter.operators import feed
+import pytest
+
+from taximeter.operators import analysis, feed
+from taximeter.sources import recorded
 from tests.records import records
 
 
@@ -68,3 +72,42 @@ def test_revisions_ignore_exact_copies(spark):
     rev = got["rev"]
     assert (rev["copies"], rev["first_run"], rev["last_run"]) == (3, 1, 3)
     assert (rev["first_fare"], rev["last_fare"]) == (Decimal("12.00"), Decimal("14.00"))
+
+
+def recording(spark, *pages):
+    """Made-up recorded pages of two records at most: run, slice, offset and body."""
+    window = (dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 7, 23, 59, 59))
+    schema = "slice_id bigint, run_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, page_offset bigint, page_limit int, body string"
+    return spark.createDataFrame([(s, r, *window, o, 2, b if isinstance(b, str) else json.dumps(b)) for r, s, o, b in pages], schema)
+
+
+def test_recorded_pages_are_followed_and_compared(spark):
+    landed = records(spark, {"trip_id": "a", "run_id": 2}, {"trip_id": "b", "run_id": 2}, {"trip_id": "b", "run_id": 2, "pos": 1}, {"trip_id": "z", "run_id": 9})
+    sent = {r["trip_id"]: {k: v for k, v in r.asDict().items() if v is not None and k not in ("run_id", "page", "pos")} for r in landed.collect()}
+    other = {**sent["a"], "trip_id": "c", "trip_start_timestamp": "2026-03-09T00:00:00"}
+    pages = recording(
+        spark,
+        (2, 1, 0, [sent["a"], other]),
+        (2, 1, 0, [sent["a"], other]),  # recorded twice
+        (2, 1, 2, [other]),
+        (2, 1, 4, [sent["b"]]),  # after the last page
+        (2, 2, 2, [sent["b"]]),  # its first page is missing
+        (3, 3, 0, []),
+    )
+    read = recorded.followed_pages(pages)
+    got = sorted(tuple(r) for r in feed.compare_recording(read, recorded.page_records(read), landed).collect())
+    assert got == [(2, 2, 3, 2, 2, 1, 1), (3, 1, 0, 0, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("body", ['{"error": "busy"}', "[{", "", None])
+def test_a_page_that_is_no_array_fails(spark, body):
+    page = recording(spark, (2, 1, 0, "")).drop("body").selectExpr("*", "NULL AS body" if body is None else f"'{body}' AS body")
+    with pytest.raises(Exception, match="not a JSON array"):
+        recorded.followed_pages(page).collect()
+
+
+def test_revenue_alerts_at_the_border(spark):
+    days = [(1, "100.00"), (2, "80.00"), (3, "71.99"), (12, "1.00")]  # 80% of 100 is no alert; of 90, it is 72
+    daily = spark.createDataFrame([(dt.date(2026, 3, d), Decimal(x)) for d, x in days], "trip_date date, total_revenue decimal(20,2)")
+    [alert] = analysis.revenue_alerts(daily).collect()
+    assert (alert["trip_date"].day, alert["moving_average"]) == (3, 90.0) and alert["change_pct"] < -20
