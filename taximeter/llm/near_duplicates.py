@@ -8,11 +8,15 @@ dart at a coordinate with the probability of their weighted Jaccard similarity.
 Only darts before a deadline are made, chosen so that a text throws about as
 many as the signature needs, whatever its length.
 
-Texts that share a band of the signature are candidates. In each band's group
-every text is compared with the group's first and last text in the order of a
-hash, so a group costs in proportion to its size; over all bands a text meets
-many of those like it. Candidates count as linked if the exact similarity of their shingle sets reaches the threshold, and the
-connected components of the links are the classes.
+Texts that share a band of the signature may be near duplicates. First, in each
+band's group every text is compared with the group's first and last text in the
+order of a hash, so a group costs in proportion to its size, and most near
+duplicates fall into one class. Then the texts of groups that still hold several
+classes are joined on their rarest shingles: two texts as similar as the
+threshold must share one among the first few of each, however many others have
+most of their words in common. Candidates count as linked if the exact
+similarity of their shingle sets reaches the threshold, and the connected
+components of the links are the classes.
 
 Equal texts are reduced to one before they are compared. Null and empty texts
 are equal; texts without a word are like equal texts only. A text of fewer
@@ -157,22 +161,78 @@ def candidates(signed: DataFrame) -> DataFrame:
     return pairs.select(F.least("key", "head").alias("a"), F.greatest("key", "head").alias("b")).distinct()
 
 
-def similar_pairs(documents: DataFrame, pairs: DataFrame, threshold: float, text: str) -> DataFrame:
-    """The pairs whose shingle sets have at least the threshold's Jaccard similarity."""
+def shingle_sets(documents: DataFrame, pairs: DataFrame, text: str) -> DataFrame:
+    """The ``key`` and the shingles (``items``) of every text in the pairs."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = documents.select(text_key(F.col(text)).alias("key"), F.col(text).alias("_text")).join(wanted, "key", "left_semi")
-    sets = stored(texts.dropDuplicates(["key"]).select("key", shingle_set("_text").alias("items")), "shingles")
+    return texts.dropDuplicates(["key"]).select("key", shingle_set("_text").alias("items"))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose shingle sets have at least the threshold's Jaccard similarity."""
     one, two = [sets.select(F.col("key").alias(k), F.col("items").alias(f"{k}_items")) for k in "ab"]
     both = F.size(F.array_intersect("a_items", "b_items"))
     similarity = both / (F.size("a_items") + F.size("b_items") - both)
     return pairs.join(one, "a").join(two, "b").where(similarity >= threshold).select("a", "b")
 
 
+def unsettled(pairs: DataFrame, sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The sets, with their ``class``, of all texts that share a band with a text of another class.
+
+    Two such texts differ in class from each other, so one of them differs from
+    the first text of their group, with which it was compared: the classes of
+    all compared pairs that lie in two classes hold them both.
+    """
+    ends = pairs
+    for k in "ab":
+        own = classes.select(F.col("node").alias(k), F.col("component").alias(f"{k}_class"))
+        ends = ends.join(own, k, "left").withColumn(f"{k}_class", F.coalesce(f"{k}_class", k))
+    apart = ends.where("a_class != b_class").select(F.explode(F.array("a_class", "b_class")).alias("class")).distinct()
+    classed = sets.join(classes.withColumnRenamed("node", "key"), "key", "left").withColumn("class", F.coalesce("component", "key"))
+    return classed.join(apart, "class", "left_semi").select("key", "class", "items")
+
+
+def rare_candidates(texts: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of texts of two classes that may reach the threshold, by their rarest shingles.
+
+    Sets of x and y items that reach threshold t share at least t / (1 + t) *
+    (x + y) items. With the items of all sets in one order, the first shared one
+    therefore has that many places from it to the end of either set. Shingles of
+    a single class come first in the order and are shared by no pair, then the
+    rarest; so what is common to many texts rarely stands far enough in front.
+    """
+    places = texts.select("key", "class", F.size("items").alias("size"), F.explode("items").alias("item"))
+    counts = places.groupBy("item").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+    common = places.join(counts.where("low != high").select("item", "n"), "item")
+    ordered = common.groupBy("key", "class", "size").agg(F.sort_array(F.collect_list(F.struct("n", "item")), asc=False).alias("items"))
+    # ``left`` counts the places from an item to the end of its set. The slack is for rounding.
+    ranked = ordered.select("key", "class", "size", F.posexplode("items.item").alias("left", "item")).withColumn("left", F.col("left") + 1)
+    share = threshold / (1 + threshold)
+    reach = lambda least: F.col("left") >= F.col("size") * least - 1e-6
+    front = stored(ranked.where(reach(threshold)), "rare-shingles")
+    # The smaller set of a pair needs fewer of its items. Classes are paired first, so that no class is paired with itself.
+    small, large = [
+        rows.select("item", *[F.col(c).alias(f"{k}_{c}") for c in ("key", "class", "size", "left")])
+        for k, rows in (("a", front.where(reach(2 * share))), ("b", front))
+    ]
+    classes = [rows.select("item", f"{k}_class").distinct() for k, rows in (("a", small), ("b", large))]
+    met = classes[0].join(classes[1], "item").where("a_class != b_class")
+    least = (F.col("a_size") + F.col("b_size")) * share - 1e-6
+    near = (F.col("a_size") <= F.col("b_size")) & (F.least("a_left", "b_left") >= least)
+    pairs = met.join(small, ["item", "a_class"]).join(large, ["item", "b_class"]).where(near)
+    return pairs.select(F.least("a_key", "b_key").alias("a"), F.greatest("a_key", "b_key").alias("b")).distinct()
+
+
 def near_duplicate_texts(documents: DataFrame, threshold: float = THRESHOLD, text: str = "text") -> tuple[DataFrame, DataFrame]:
     """The ``doc_id`` and text ``key`` of every document, and the ``class`` of every key that has near duplicates."""
     signed = stored(documents.select("doc_id", text_key(F.col(text)).alias("key"), band_hashes(F.col(text)).alias("bands")), "signatures")
     pairs = stored(candidates(signed), "candidates")
-    classes = components(similar_pairs(documents, pairs, threshold, text))
+    sets = stored(shingle_sets(documents, pairs, text), "shingles")
+    classes = components(similar_pairs(pairs, sets, threshold))
+    rest = stored(unsettled(pairs, sets, classes), "unsettled")
+    more = stored(similar_pairs(rare_candidates(rest, threshold), rest, threshold), "links")
+    if not more.isEmpty():
+        classes = components(more.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     return signed.select("doc_id", "key"), classes.select(F.col("node").alias("key"), F.col("component").alias("class"))
 
 
