@@ -8,12 +8,13 @@ place: they overlap if ``least`` of ``window`` consecutive words that hold the
 hit are equal. A benchmark text shorter than the window must agree as a whole
 to the same degree.
 
-Documents are not searched at every word. The two longest words of every span
-of the benchmark are its start words, and only where one of them stands is a
-seed taken, so common short words cost nothing unless a passage has no others.
-A table of fixed size then drops the seeds that cannot match before the join:
-what is shuffled follows the number of likely hits, not the size of the corpus.
-With a benchmark too large for that table more seeds pass; the join decides.
+Documents are searched at every word, so whichever words of a passage were
+replaced, the others decide. All masks compare the first word and the one three
+places on: a table of fixed size tells where these two can be a pair of the
+benchmark, and only there are seeds taken. A second table then drops the seeds
+that cannot match before the join: what is shuffled follows the number of likely
+hits, not the size of the corpus. With a benchmark too large for the tables more
+seeds pass; the join decides.
 
 Null and empty texts overlap with nothing, and neither do benchmark texts with
 fewer words than a seed compares.
@@ -24,14 +25,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Places compared by each mask, from the window's first word on.
+# Places compared by each mask, from the window's first word on. All of them compare the places 0 and PAIR.
 MASKS = ((0, 1, 2, 3, 5), (0, 1, 3, 4, 6), (0, 2, 3, 6, 7))
-# Documents are searched at the longest words, so many for each span of the benchmark.
-STARTS = 2
+PAIR = 3
 SPAN = max(max(m) for m in MASKS) + 1
 WINDOW = 13
 LEAST = 0.8
-WORD_BITS, SEED_BITS = 16, 17
+PAIR_BITS, SEED_BITS = 20, 22
 
 
 def text_words(text: Column) -> Column:
@@ -43,12 +43,9 @@ def word_hashes(text: Column) -> Column:
     return F.transform(text_words(text), lambda w: F.xxhash64(w))
 
 
-def start_words(benchmark: DataFrame, text: str) -> DataFrame:
-    """Hashes of the longest words of every span of the benchmark."""
-    sized = F.transform(text_words(F.col(text)), lambda w: F.struct(F.length(w).alias("length"), F.xxhash64(w).alias("hash")))
-    spans = benchmark.select(sized.alias("_words")).select("_words", F.explode(F.sequence(F.lit(1), F.greatest(F.size("_words") - SPAN + 1, F.lit(1)))).alias("_at"))
-    longest = F.slice(F.sort_array(F.slice("_words", F.col("_at"), SPAN), asc=False), 1, STARTS)
-    return spans.select(F.explode(F.transform(longest, lambda w: w["hash"])).alias("hash")).distinct()
+def pair_at(words: Column, at: Column) -> Column:
+    """Hash of the two words that every seed at a place of the text compares; null at the text's end."""
+    return F.get(words, at).bitwiseXOR(F.shiftleft(F.get(words, at + PAIR), 1))
 
 
 def seed_at(words: Column, at: Column, mask: int) -> Column:
@@ -57,15 +54,22 @@ def seed_at(words: Column, at: Column, mask: int) -> Column:
 
 
 def marks(hashes: DataFrame, bits: int) -> Column:
-    """A table of ``2 ** bits`` booleans that is true at the low bits of every value of ``hash``.
+    """A table of ``2 ** bits`` bits, 64 to a number, that are set at the low bits of every value of ``hash``.
 
     It is a scalar subquery, computed once and sent to every task; its size is
     fixed by ``bits`` and does not depend on the data.
     """
-    filled = hashes.select(slot(F.col("hash"), bits).cast("long").alias("id")).distinct().withColumn("mark", F.lit(True))
-    places = hashes.sparkSession.range(0, 1 << bits).join(filled, "id", "left")
-    pairs = F.sort_array(F.collect_list(F.struct("id", F.coalesce("mark", F.lit(False)).alias("mark"))))
-    return places.agg(F.transform(pairs, lambda x: x["mark"])).scalar()
+    places = hashes.select(slot(F.col("hash"), bits).alias("slot")).where("slot is not null")
+    filled = places.groupBy(F.expr("cast(slot div 64 as long)").alias("id")).agg(F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("mark"))
+    numbers = hashes.sparkSession.range(0, 1 << bits - 6).join(filled, "id", "left")
+    pairs = F.sort_array(F.collect_list(F.struct("id", F.coalesce("mark", F.lit(0).cast("long")).alias("mark"))))
+    return numbers.agg(F.transform(pairs, lambda x: x["mark"])).scalar()
+
+
+def marked(table: Column, value: Column, bits: int) -> Column:
+    """Whether the table has the low bits of a value."""
+    place = slot(value, bits)
+    return F.getbit(F.get(table, F.shiftright(place, 6)), place.bitwiseAND(F.lit(63))) == 1
 
 
 def slot(value: Column, bits: int) -> Column:
@@ -101,26 +105,22 @@ def find_overlaps(
     place in the document of the first seed (words from 0).
     """
     seeds = benchmark_seeds(benchmark, item, text)
-    words = F.col("_words")
-    known_words = marks(start_words(benchmark, text), WORD_BITS)
-    known_seeds = marks(seeds.select("hash"), SEED_BITS)
-    start = lambda w, at: F.when(F.get(F.col("_known_words"), slot(w, WORD_BITS)), at)
-    starts = F.filter(F.transform(words, start), lambda at: at.isNotNull())
-
-    def likely(mask: int) -> Column:
-        kept = F.filter("_starts", lambda at: F.get(F.col("_known_seeds"), slot(seed_at(words, at, mask), SEED_BITS)))
-        seed = lambda at: F.struct(
-            at.alias("at"), F.lit(mask).alias("mask"), seed_at(words, at, mask).alias("hash"), around(words, at).alias("_own_words")
-        )
-        return F.transform(kept, seed)
-
-    # inline_outer: with inline, Spark would first compute every seed once more to drop documents without any.
+    own = benchmark.select(word_hashes(F.col(text)).alias("_words"))
+    pairs = own.select(F.explode(F.transform("_words", lambda _, at: pair_at(F.col("_words"), at))).alias("hash"))
+
+    def likely(words: Column) -> Column:
+        places = F.filter(F.transform(words, lambda _, at: F.when(marked(F.col("_pairs"), pair_at(words, at), PAIR_BITS), at)), lambda at: at.isNotNull())
+        seed = lambda at, mask: F.struct(at.alias("at"), F.lit(mask).alias("mask"), seed_at(words, at, mask).alias("hash"))
+        taken = F.flatten(F.transform(places, lambda at: F.array(*[seed(at, m) for m in range(len(MASKS))])))
+        kept = F.filter(taken, lambda s: marked(F.col("_seeds"), s["hash"], SEED_BITS))
+        return F.transform(kept, lambda s: F.struct(s["at"].alias("at"), s["mask"].alias("mask"), s["hash"].alias("hash"), around(words, s["at"]).alias("_own_words")))
+
+    # The words are bound by a lambda and each table is named once, so that Spark does not copy the tables into every row.
     found = (
-        documents.select(
-            *keep, word_hashes(F.col(text)).alias("_words"), known_words.alias("_known_words"), known_seeds.alias("_known_seeds")
-        )
-        .withColumn("_starts", starts)
-        .select(*keep, F.inline_outer(F.concat(*[likely(m) for m in range(len(MASKS))])))
+        documents.select(*keep, F.col(text).alias("_text"), marks(pairs, PAIR_BITS).alias("_pairs"), marks(seeds.select("hash"), SEED_BITS).alias("_seeds"))
+        .select(*keep, F.flatten(F.transform(F.array(word_hashes(F.col("_text"))), likely)).alias("_found"))
+        # inline_outer: with inline, Spark would first compute every seed once more to drop documents without any.
+        .select(*keep, F.inline_outer("_found"))
     )
     # One bit for each place that agrees; the best window is the one with the most bits.
     equal = F.zip_with("_own_words", "_item_words", lambda a, b: F.coalesce((a == b).cast("long"), F.lit(0).cast("long")))
