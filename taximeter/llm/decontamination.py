@@ -16,8 +16,9 @@ that cannot match before the join: what is shuffled follows the number of likely
 hits, not the size of the corpus. With a benchmark too large for the tables more
 seeds pass; the join decides.
 
-Null and empty texts overlap with nothing, and neither do benchmark texts with
-fewer words than a seed compares.
+Short benchmark texts have few places for a seed, so they also get seeds that
+compare three words only. Null and empty texts overlap with nothing, and neither
+do benchmark texts of fewer than five words.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Places compared by each mask, from the window's first word on. All of them compare the places 0 and PAIR.
-MASKS = ((0, 1, 2, 3, 5), (0, 1, 3, 4, 6), (0, 2, 3, 6, 7))
+MASKS = ((0, 1, 2, 3, 5), (0, 1, 3, 4, 6), (0, 2, 3, 6, 7), (0, 1, 3), (0, 2, 3))
 PAIR = 3
+# The masks from the fourth on are for benchmark texts of fewer than SHORT words, where the others can miss replaced words.
+LONG_MASKS, SHORT, SHORTEST = 3, 12, 5
 SPAN = max(max(m) for m in MASKS) + 1
 WINDOW = 13
 LEAST = 0.8
@@ -85,7 +88,7 @@ def benchmark_seeds(benchmark: DataFrame, item: str, text: str) -> DataFrame:
     """Every seed of the benchmark with the words around it."""
     words = F.col("_words")
     texts = benchmark.select(item, word_hashes(F.col(text)).alias("_words")).distinct()
-    long_enough = texts.where(F.size(words) >= SPAN)
+    long_enough = texts.where(F.size(words) >= SHORTEST)
     places = long_enough.select("*", F.explode(F.sequence(F.lit(0), F.size(words) - 1)).alias("_at"))
     masks = F.array(*[F.struct(F.lit(m).alias("mask"), seed_at(words, F.col("_at"), m).alias("hash")) for m in range(len(MASKS))])
     needed = F.ceil(F.least(F.lit(WINDOW), F.size(words)) * LEAST)
@@ -93,7 +96,8 @@ def benchmark_seeds(benchmark: DataFrame, item: str, text: str) -> DataFrame:
         item, "_at", F.inline(masks), needed.alias("_needed"), around(words, F.col("_at")).alias("_item_words"), F.size(words).alias("_n")
     )
     spans = F.array(*[F.lit(max(m)) for m in MASKS])
-    return seeds.where(F.col("_at") + F.get(spans, F.col("mask")) < F.col("_n")).drop("_n", "_at")
+    fitting = (F.col("_at") + F.get(spans, F.col("mask")) < F.col("_n")) & ((F.col("mask") < LONG_MASKS) | (F.col("_n") < SHORT))
+    return seeds.where(fitting).drop("_n", "_at")
 
 
 def find_overlaps(
