@@ -4,8 +4,8 @@ Three kinds of secrets stand on their own: a value assigned to a name such as
 ``password``, an access key id, and a long run of hex digits. Others mean
 nothing alone: a bare 40-character key, a user name and a service address turn
 up in ordinary text. These weak candidates are reported only when a
-complementary part lies within reach in the same scope (a stretch of text
-without a blank line): a bare key beside an access key id, a user name beside
+complementary part lies in the same scope (a stretch of text without a blank
+line), however far apart the two are: a bare key beside an access key id, a user name beside
 an assigned value or an address, an address beside a user name or an assigned
 value. The interval join runs over sorted starts within each text, so its cost
 grows with the number of candidates and not with their pairs.
@@ -24,7 +24,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-REACH = 400  # characters between two parts of one credential
 MARK = "[secret]"
 
 # Kind, pattern, the group that must be long enough, and its least length.
@@ -63,8 +62,8 @@ def secrets_in(text: str) -> list[tuple[str, int, int]]:
         for kind, _, partners in WEAK:
             for start, end in weak[kind]:
                 scope = bisect_left(ends, start)
-                low = max(start - REACH, ends[scope - 1] if scope else 0)
-                high = min(end + REACH, ends[scope] if scope < len(ends) else len(text))
+                low = ends[scope - 1] if scope else 0
+                high = ends[scope] if scope < len(ends) else len(text)
                 if any(bisect_left(parts.get(p, []), low) < bisect_left(parts.get(p, []), high) for p in partners):
                     strong.append((kind, start, end))
     return sorted(strong, key=lambda s: (s[1], KINDS.index(s[0])))
