@@ -5,6 +5,8 @@ darts at a board over time, the heavier the more often, and each dart carries a
 time and one of the signature's coordinates, all drawn from the shingle's hash.
 The earliest dart at each coordinate is the signature. Two texts have the same
 dart at a coordinate with the probability of their weighted Jaccard similarity.
+Texts are compared with equal weights: each distinct shingle counts once, however
+often it stands in a text, and the similarity is the plain Jaccard similarity.
 Only darts before a deadline are made, chosen so that a text throws about as
 many as the signature needs, whatever its length.
 
