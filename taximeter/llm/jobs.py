@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taximeter.llm import chats, decontamination, licenses, near_duplicates, pieces, secret_scan, sharding, toxicity
+from taximeter.llm import chats, decontamination, fill_in_middle, licenses, near_duplicates, pieces, secret_scan, sharding, toxicity
+from taximeter.llm.exact_duplicates import exact_duplicates
 from taximeter.llm.tables import read_table
 
 SHARDS = 16
@@ -115,3 +116,22 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
         secret_scan.span_list(F.col("spans")).alias("spans"),
     )
+
+
+def cut_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn every document into a fill-in-the-middle text; digests of that text and of the one rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    return made.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        sha256(F.col("output")).alias("output_sha256"),
+        sha256(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the documents with equal texts stays, for every document."""
+    return exact_duplicates(read_table(spark, folder, "documents"))
