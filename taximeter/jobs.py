@@ -22,6 +22,7 @@ from taximeter.plans.staging import read_staging, write_staging
 from taximeter.schemas import FACT_COLUMNS, MART_KEYS, MART_SCHEMAS, STAGING_SCHEMA
 from taximeter.session import fresh_folder
 from taximeter.sinks import jdbc
+from taximeter.sinks.dated import DatedTable
 from taximeter.sinks.exports import write_report
 from taximeter.sinks.store import KeyedTable, VersionedTable
 from taximeter.sources import landing, recorded, tables
@@ -290,10 +291,14 @@ def reject_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
 # -- loads -------------------------------------------------------------------------------
 def load_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Seed the fact table with stored trips, insert new staged trips, return the table."""
+    return _loaded_facts(spark, folder).read()
+
+
+def _loaded_facts(spark: SparkSession, folder: str) -> DatedTable:
     table = loading.fact_table(spark, fresh_folder(spark, "fact_trips"))
     loading.seed_facts(table, tables.stored_trips(spark, folder))
-    loading.load_facts(table, staged(spark, folder))
-    return table.read().select(*FACT_COLUMNS)
+    loading.load_facts(table, stage_trips(spark, folder))
+    return table
 
 
 def stored_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:

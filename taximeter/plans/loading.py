@@ -8,7 +8,7 @@ every run and resumes at the first unfinished run after any stop.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taximeter.operators import marts
+from taximeter.plans.zone_sums import ZoneSums
 from taximeter.operators.staging import stage_trips, with_derived
 from taximeter.plans.concurrent import run_all_at_once
 from taximeter.schemas import (
+    DOUBLE_FIELDS,
     FACT_COLUMNS,
     FACT_KEY,
     FACT_SCHEMA,
@@ -28,7 +30,10 @@ from taximeter.schemas import (
     MART_SCHEMAS,
     SOURCE_COLUMNS,
     STAGING_COLUMNS,
+    STAGING_SCHEMA,
+    TRIP_SOURCE_SCHEMA,
 )
+from taximeter.sinks.dated import NO_DATE, DatedTable
 from taximeter.sinks.store import KeyedTable, ProgressLog, SegmentedTable, VersionedTable
 
 
@@ -37,9 +42,20 @@ def typed_facts() -> list[Column]:
     return [F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA]
 
 
+def number_or_null(name: str) -> Column:
+    """A double column with NaN as null, so that a missing value passes no comparison."""
+    value = F.col(name).cast("double")
+    return F.when(~F.isnan(value), value).alias(name)
+
+
 def stored_as_facts(stored: DataFrame) -> DataFrame:
-    """Stored trips in fact layout, with derived columns computed by the staging rules."""
-    return with_derived(stored.select(*SOURCE_COLUMNS)).select(*typed_facts())
+    """Stored trips in fact layout, with derived columns computed by the staging rules.
+
+    Works for any column order and numeric types. NaN becomes null before the
+    derived columns are computed.
+    """
+    source = [number_or_null(f.name) if f.name in DOUBLE_FIELDS else F.col(f.name).cast(f.dataType).alias(f.name) for f in TRIP_SOURCE_SCHEMA]
+    return with_derived(stored.select(*source)).select(*typed_facts())
 
 
 def fact_rows(staged: DataFrame) -> DataFrame:
@@ -47,33 +63,37 @@ def fact_rows(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("trip_id").isNotNull()).select(*typed_facts())
 
 
-def fact_table(spark: SparkSession, path: str) -> SegmentedTable:
-    return SegmentedTable(spark, path, FACT_KEY, FACT_SCHEMA)
+def fact_table(spark: SparkSession, path: str) -> DatedTable:
+    return DatedTable(spark, path, FACT_SCHEMA)
 
 
-def seed_facts(table: SegmentedTable, stored: DataFrame) -> None:
-    """Create the fact table from stored trips if it has no rows yet; else keep it."""
-    if not table.current_paths():
-        table.write_seed(stored_as_facts(stored))
+def seed_facts(table: DatedTable, stored: DataFrame) -> None:
+    """Create the fact table from stored trips if it does not exist; else keep it."""
+    if not table.exists():
+        table.commit(stored_as_facts(stored), "stored trips")
 
 
 @dataclass(frozen=True)
 class LoadResult:
     inserted: int
     null_id_rows: int
-    segment: str
 
 
-def load_facts(table: SegmentedTable, staged: DataFrame) -> LoadResult:
-    """Insert staged trips whose id is not stored yet, as one new segment.
+def without_id(table: DatedTable) -> VersionedTable:
+    """The staged rows that the last load set aside because they have no trip id."""
+    return VersionedTable(table.spark, f"{table.path}/no_trip_id", STAGING_SCHEMA)
 
-    Rerunning with the same input writes an empty segment: nothing is inserted.
-    The NULL-id rows are counted, not stored.
+
+def load_facts(table: DatedTable, staged: DataFrame) -> LoadResult:
+    """Insert the trips of a written staging table whose id is not stored yet.
+
+    Loading the same input again inserts nothing. Rows without a trip id are
+    written to a table of their own and counted.
     """
-    null_ids = staged.where(F.col("trip_id").isNull()).count()
-    _, path, seen = table.insert_absent(fact_rows(staged), metrics=[F.count(F.lit(1)).alias("rows")])
-    inserted = int(seen["rows"]) if seen is not None else table.spark.read.parquet(path).count()
-    return LoadResult(inserted=inserted, null_id_rows=null_ids, segment=path)
+    rows = [F.count(F.lit(1)).alias("rows")]
+    _, aside = without_id(table).write_version(staged.where(F.col("trip_id").isNull()), metrics=rows)
+    written = table.merge(fact_rows(staged), metrics=rows)
+    return LoadResult(inserted=int(written.metrics["rows"]), null_id_rows=int(aside["rows"]))
 
 
 def stored_key_conflicts(stored: DataFrame, staged: DataFrame) -> DataFrame:
@@ -116,15 +136,32 @@ class RunReport:
     bookmark_after: datetime | None
 
 
+def refresh_dated_marts(facts: DatedTable, mart: Callable[[str], KeyedTable], dates: Iterable[str] | None = None) -> None:
+    """Recompute the marts that are kept by date, for some dates or for all.
+
+    Only the facts of those dates are read. What a mart holds for them is
+    replaced, so a date or company without any trips left disappears.
+    """
+    dates = None if dates is None else sorted(set(dates) - {NO_DATE})
+    rows = facts.read(dates).persist(StorageLevel.MEMORY_AND_DISK)
+    part = F.lit(True) if dates is None else F.col("trip_date").cast("string").isin(dates)
+    try:
+        run_all_at_once(
+            {name: (lambda n=name: mart(n).replace_part(marts.MART_BUILDERS[n](rows), part)) for name in DATED_MARTS}
+        )
+    finally:
+        rows.unpersist()
+
+
 class IncrementalLoad:
     """Load fetch runs in order from a bookmark minus a lookback; restartable.
 
     Layout under ``workdir``: ``staged_runs`` (every run staged on its own,
-    partitioned by run, one segment per pass, listed in ``staged_index``), ``fact`` (seed plus one segment per run), ``marts``
+    partitioned by run, one segment per pass, listed in ``staged_index``), ``fact`` (stored by date), ``marts``
     (five keyed tables) and ``progress`` (one committed entry per finished run,
     holding its report and the new bookmark). A run counts as finished only once
-    its progress entry is committed, after its fact segment; a replay finds the
-    committed segment and inserts nothing twice. The marts are refreshed for the
+    its progress entry is committed, after its facts; a replay finds what the
+    run inserted and inserts nothing twice. The marts are refreshed for the
     dates of all runs finished since the last refresh, once per session, and that
     refresh has its own log (``marts_progress``), so none is lost to a stop.
     """
@@ -231,15 +268,10 @@ class IncrementalLoad:
                 lower = before - timedelta(days=int(run["lookback_days"] or 0))
                 kept = kept.where(start >= ntz(lower))
         staged_rows = int(self.staged_counts.get(run_id, 0))
-        _, segment, seen = self.fact.insert_absent(
-            fact_rows(kept),
-            run_id,
-            metrics=[F.count(F.lit(1)).alias("rows"), F.max("trip_start_timestamp").alias("newest")],
-            few=run["run_mode"] != "full",
-        )
-        if seen is None:  # committed by an earlier attempt of this run
-            added = self.spark.read.schema(FACT_SCHEMA).parquet(segment)
-            seen = added.agg(F.count(F.lit(1)).alias("rows"), F.max("trip_start_timestamp").alias("newest")).first()
+        metrics = [F.count(F.lit(1)).alias("rows"), F.max("trip_start_timestamp").alias("newest")]
+        seen = self.fact.merge(fact_rows(kept), self.token(run_id), metrics=metrics).metrics
+        if seen is None:  # written by an earlier attempt of this run
+            seen = self.fact.written(self.token(run_id)).agg(*metrics).first()
         inserted, newest = int(seen["rows"]), seen["newest"]
         after = max([t for t in (before, newest) if t is not None], default=None)
         report = RunReport(run_id, before, lower, staged_rows, inserted, after)
@@ -247,43 +279,45 @@ class IncrementalLoad:
         self.current_bookmark = after
         return report
 
+    @staticmethod
+    def token(run_id: int) -> str:
+        """The name under which the fact table knows a run's insert."""
+        return f"run {run_id}"
+
     def refresh_marts(self) -> int | None:
-        """Refresh the marts for every date touched by runs finished since the last refresh.
+        """Refresh the marts with the runs finished since the last refresh.
 
-        Dated marts are recomputed from the stored facts of the touched dates
-        (marts replace values on upsert, so never from the new rows alone); the
-        two zone marts have no date key and are rebuilt in full. The refresh is
+        Dated marts are recomputed from the facts of the dates that those runs
+        touched; no other date is read. The zone marts have no date: they keep
+        sums that the new rows are added to (``ZoneSums``). The refresh is
         logged with the runs it covers, so the next session refreshes whatever a
-        stop or a run registered late left pending, whatever its id. The first refresh builds every mart
-        from the whole fact table. Returns the highest run it newly covered, if any.
+        stop or a run registered late left pending, whatever its id. The first
+        refresh builds every mart from the whole fact table. Returns the highest
+        run it newly covered, if any.
         """
         if not self.refresh:
             return None
         done = self.finished_runs()
         refreshed = self.marts_log.entries()
-        facts = self.fact.read()
-        if not refreshed:
-            # First refresh: the marts start from the whole fact table, stored trips included.
-            run_all_at_once(
-                {n: (lambda n=n, b=b: self.mart(n).upsert(b(facts))) for n, b in marts.MART_BUILDERS.items()}
-            )
-            return self._log_refresh(1, done)
-        logged = self.spark.read.schema(REFRESH_SCHEMA).parquet(*refreshed.values()).collect()
+        number = max(refreshed, default=0) + 1
+        logged = self.spark.read.schema(REFRESH_SCHEMA).parquet(*refreshed.values()).collect() if refreshed else []
         pending = sorted(done - {run for row in logged for run in row["runs"]})
-        if not pending:
+        if refreshed and not pending:
             return None
-        segments = self.fact.segments()
-        added = self.spark.read.schema(FACT_SCHEMA).parquet(*[segments[r] for r in pending])
-        touched = added.where(F.col("trip_date").isNotNull()).select("trip_date").distinct()
-        dated = facts.join(touched, "trip_date", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-        sources = {"daily_kpis": dated, "hourly_kpis": dated, "payment_kpis": dated, "zone_kpis": facts, "zone_coords": facts}
-        try:
-            run_all_at_once(
-                {n: (lambda n=n, src=src: self.mart(n).upsert(marts.MART_BUILDERS[n](src))) for n, src in sources.items()}
-            )
-        finally:
-            dated.unpersist()
-        return self._log_refresh(max(refreshed) + 1, pending)
+        zones = ZoneSums(self.spark, f"{self.workdir}/zone_sums")
+        if refreshed:
+            tokens = self.fact.manifest()["tokens"]
+            dates = {date for run in pending for date in tokens[self.token(run)]["dates"]}
+            added = reduce(DataFrame.unionByName, [self.fact.written(self.token(run)) for run in pending])
+        else:
+            dates, added = None, self.fact.read()
+        run_all_at_once(
+            {
+                "dated": lambda: refresh_dated_marts(self.fact, self.mart, dates),
+                "zones": lambda: zones.refresh(added, number, self.mart),
+            }
+        )
+        return self._log_refresh(number, done if not refreshed else pending)
 
     def _log_refresh(self, number: int, runs: Iterable[int]) -> int | None:
         runs = sorted(runs)
@@ -304,12 +338,17 @@ class IncrementalLoad:
                 break
             loaded.append(self.load_run(run))
         self.refresh_marts()
+        self.fact.compact(MOST_COMMITS)
         return loaded
 
     def facts(self) -> DataFrame:
         return self.fact.read().select(*FACT_COLUMNS)
 
 
+# A date's facts are written anew, as one, once they lie in more than this many commits.
+MOST_COMMITS = 32
+
+DATED_MARTS = ["daily_kpis", "hourly_kpis", "payment_kpis"]
 REFRESH_SCHEMA = "runs array<bigint>"
 STAGED_INDEX_SCHEMA = "segment bigint, runs array<bigint>"
 

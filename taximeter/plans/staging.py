@@ -8,6 +8,7 @@ which Parquet answers without reading any column.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from taximeter.operators.staging import stage_trips
 from taximeter.sources.tables import require_rows
 from taximeter.schemas import STAGING_SCHEMA
-from taximeter.sinks.store import VersionedTable
+from taximeter.sinks.store import Folder, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -42,18 +43,33 @@ def write_staging(records: DataFrame, target: str, **limits) -> StagingCounts:
     """Stage ``records`` as the new version of the staging table at ``target``.
 
     The version is partitioned by trip_date and replaces earlier staging for
-    every later reader. Fails before writing anything when there are no records.
+    every later reader. The four counts are stored beside it, as JSON. Fails
+    before writing anything when there are no records.
     """
     require_rows(records, "trip records")
     rows_read = records.count()
     staged = stage_trips(records, **limits)
     table = VersionedTable(records.sparkSession, target)
-    _, kept = table.write_version(
+    version, kept = table.write_version(
         staged,
         partition_by=["trip_date"],
         metrics=[F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("is_outlier"), F.lit(0)).alias("outliers")],
     )
-    return StagingCounts(rows_read=rows_read, rows_kept=int(kept["n"]), outliers_flagged=int(kept["outliers"]))
+    counts = StagingCounts(rows_read=rows_read, rows_kept=int(kept["n"]), outliers_flagged=int(kept["outliers"]))
+    _count_folder(records.sparkSession, target).write_text(f"{version.rsplit('/', 1)[1]}.json", json.dumps(counts.as_row()))
+    return counts
+
+
+def _count_folder(spark: SparkSession, path: str) -> Folder:
+    return Folder(spark, f"{path.rstrip('/')}/counts")
+
+
+def read_counts(spark: SparkSession, path: str) -> dict[str, int]:
+    """The counts reported by the job that wrote the current staging version."""
+    version = VersionedTable(spark, path).current()
+    if version is None:
+        raise FileNotFoundError(f"no staging under {path}; run the staging job first")
+    return json.loads(_count_folder(spark, path).read_text(f"{version.rsplit('/', 1)[1]}.json"))
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:

@@ -59,6 +59,23 @@ class Folder:
         path = self._jvm.org.apache.hadoop.fs.Path
         return bool(self._fs.rename(path(source), path(target)))
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file that appears whole or not at all; fails if the name is taken."""
+        path = self._jvm.org.apache.hadoop.fs.Path
+        part, target = path(self.child(f".{name}-{uuid.uuid4().hex[:8]}")), path(self.child(name))
+        stream = self._fs.create(part)
+        stream.write(text.encode("utf-8"))
+        stream.close()
+        if self._fs.exists(target) or not self._fs.rename(part, target):
+            raise FileExistsError(f"{target} has been written by another job")
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._jvm.org.apache.hadoop.fs.Path(self.child(name)))
+        try:
+            return str(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
     def files(self, name: str, suffix: str) -> list[str]:
         sub = Folder(self.spark, self.child(name))
         return [sub.child(n) for n in sub.names() if n.endswith(suffix)]
@@ -182,6 +199,14 @@ class KeyedTable(VersionedTable):
         return target, int(seen.get["rows"])
 
 
+    def replace_part(self, build: DataFrame, part: Column) -> str:
+        """Put the build in place of all rows for which ``part`` holds; rows missing from the build are gone."""
+        stored = self.read()
+        if stored is not None:
+            build = stored.where(~F.coalesce(part, F.lit(False))).unionByName(build.select(*stored.columns))
+        return self.write_version(build)
+
+
 class SegmentedTable:
     """An append-only keyed table stored as committed segments."""
 
