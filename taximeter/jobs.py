@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from taximeter.operators import analysis, dashboards, feed, marts, metrics, quality, reconciliation
 from taximeter.operators.staging import load_counts as count_load
 from taximeter.operators.staging import stage_trips as stage
-from taximeter.plans import loading, refresh
+from taximeter.plans import loading, refresh, reload, star
 from taximeter.plans.staging import read_staging, write_staging
 from taximeter.schemas import FACT_COLUMNS, MART_KEYS, MART_SCHEMAS, STAGING_SCHEMA
 from taximeter.session import fresh_folder
@@ -301,6 +301,27 @@ def _loaded_facts(spark: SparkSession, folder: str) -> DatedTable:
     return table
 
 
+# The period that is corrected when none is given, both ends inclusive.
+RELOADED = (datetime(2026, 4, 1), datetime(2026, 4, 14, 23, 59, 59))
+
+
+def reload_window(spark: SparkSession, folder: str, start: datetime = RELOADED[0], end: datetime = RELOADED[1]) -> DataFrame:
+    """Load the facts, then correct the trips of a period from their latest records; return the facts."""
+    facts = _loaded_facts(spark, folder)
+    marts_root = fresh_folder(spark, "marts")
+    mart = lambda name: refresh.mart_table(spark, marts_root, name)
+    loading.refresh_dated_marts(facts, mart)
+    reload.reload_window(facts, tables.trip_records(spark, folder), start, end, mart)
+    return facts.read()
+
+
+def star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the fact table into trips with keys and five dimensions; return them joined again."""
+    schema = star.StarSchema(spark, fresh_folder(spark, "star"))
+    schema.load(_loaded_facts(spark, folder).read())
+    return schema.read()
+
+
 def stored_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return loading.stored_key_conflicts(tables.stored_trips(spark, folder), staged(spark, folder))
 
@@ -401,15 +422,20 @@ def export_marts(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.export_marts(spark, f"{root}/marts", fresh_folder(spark, "exports"))
 
 
+def _full_run(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    landed = [read(spark, folder) for read in (tables.trip_records, tables.stored_trips, tables.fetch_runs)]
+    return refresh.run_all(spark, *landed, root, REPORT_TIME)
+
+
 def run_all(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.run_all(
-        spark,
-        tables.trip_records(spark, folder),
-        tables.stored_trips(spark, folder),
-        tables.fetch_runs(spark, folder),
-        fresh_folder(spark, "run-all"),
-        REPORT_TIME,
-    )
+    return _full_run(spark, folder, fresh_folder(spark, "run-all"))
+
+
+def run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Do one full run and return its log: the rows in and out of every stage, and its seconds."""
+    root = fresh_folder(spark, "run-all")
+    _full_run(spark, folder, root)
+    return refresh.run_log(spark, root).read().select("stage", "rows_in", "rows_out", "seconds", "latest_start")
 
 
 # -- sources and sinks -----------------------------------------------------------------

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
+from typing import ClassVar
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -135,6 +136,8 @@ class RunReport:
     inserted_rows: int
     bookmark_after: datetime | None
 
+    TIMES: ClassVar = ("bookmark_before", "lower_bound", "bookmark_after")
+
 
 def refresh_dated_marts(facts: DatedTable, mart: Callable[[str], KeyedTable], dates: Iterable[str] | None = None) -> None:
     """Recompute the marts that are kept by date, for some dates or for all.
@@ -194,12 +197,10 @@ class IncrementalLoad:
         return [r.asDict() for r in rows]
 
     def reports(self) -> list[RunReport]:
-        """Reports of the finished runs, read from the progress log in one pass."""
-        paths = [p for _, p in sorted(self.progress.entries().items())]
-        if not paths:
-            return []
-        rows = self.spark.read.schema(PROGRESS_SCHEMA).parquet(*paths).orderBy("run_id").collect()
-        return [RunReport(**r.asDict()) for r in rows]
+        """Reports of the finished runs, by run."""
+        time = lambda value: value and datetime.fromisoformat(value)
+        entries = [entry for _, entry in sorted(self.progress.entries().items())]
+        return [RunReport(**{k: time(v) if k in RunReport.TIMES else v for k, v in e.items()}) for e in entries]
 
     def initial_bookmark(self) -> datetime | None:
         return self.stored.agg(F.max("trip_start_timestamp")).first()[0]
@@ -214,11 +215,7 @@ class IncrementalLoad:
         A segment counts only once its index entry is committed, so a segment
         cut off before its entry is ignored and its runs are staged again.
         """
-        entries = self.staged_log.entries()
-        if not entries:
-            return {}
-        rows = self.spark.read.schema(STAGED_INDEX_SCHEMA).parquet(*entries.values()).collect()
-        return {int(r["segment"]): [int(x) for x in r["runs"]] for r in rows}
+        return {number: entry["runs"] for number, entry in self.staged_log.entries().items()}
 
     def prepare(self) -> list[RunReport]:
         """Seed the fact table and stage the runs not staged yet, in one pass.
@@ -238,8 +235,7 @@ class IncrementalLoad:
             number = self.staged_runs.next_number()
             batch = self.records.where(F.col("run_id").isin(wanted))
             self.staged_runs.write_segment(stage_each_run(batch), number, partition_by=["run_id"])
-            entry = self.spark.createDataFrame([(number, wanted)], STAGED_INDEX_SCHEMA)
-            self.staged_log.record(number, entry)
+            self.staged_log.record(number, {"runs": wanted})
             index[number] = wanted
         segments = self.staged_runs.segments()
         paths = [segments[n] for n in sorted(index)]
@@ -275,7 +271,7 @@ class IncrementalLoad:
         inserted, newest = int(seen["rows"]), seen["newest"]
         after = max([t for t in (before, newest) if t is not None], default=None)
         report = RunReport(run_id, before, lower, staged_rows, inserted, after)
-        self.progress.record(run_id, self.spark.createDataFrame([report.__dict__], schema=PROGRESS_SCHEMA))
+        self.progress.record(run_id, report.__dict__)
         self.current_bookmark = after
         return report
 
@@ -300,8 +296,7 @@ class IncrementalLoad:
         done = self.finished_runs()
         refreshed = self.marts_log.entries()
         number = max(refreshed, default=0) + 1
-        logged = self.spark.read.schema(REFRESH_SCHEMA).parquet(*refreshed.values()).collect() if refreshed else []
-        pending = sorted(done - {run for row in logged for run in row["runs"]})
+        pending = sorted(done - {run for entry in refreshed.values() for run in entry["runs"]})
         if refreshed and not pending:
             return None
         zones = ZoneSums(self.spark, f"{self.workdir}/zone_sums")
@@ -321,7 +316,7 @@ class IncrementalLoad:
 
     def _log_refresh(self, number: int, runs: Iterable[int]) -> int | None:
         runs = sorted(runs)
-        self.marts_log.record(number, self.spark.createDataFrame([(runs,)], REFRESH_SCHEMA))
+        self.marts_log.record(number, {"runs": runs})
         return runs[-1] if runs else None
 
     def mart(self, name: str) -> KeyedTable:
@@ -349,9 +344,6 @@ class IncrementalLoad:
 MOST_COMMITS = 32
 
 DATED_MARTS = ["daily_kpis", "hourly_kpis", "payment_kpis"]
-REFRESH_SCHEMA = "runs array<bigint>"
-STAGED_INDEX_SCHEMA = "segment bigint, runs array<bigint>"
-
 PROGRESS_SCHEMA = (
     "run_id bigint, bookmark_before timestamp_ntz, lower_bound timestamp_ntz, "
     "staged_rows bigint, inserted_rows bigint, bookmark_after timestamp_ntz"

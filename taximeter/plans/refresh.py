@@ -8,6 +8,7 @@ was (the second fact load inserts nothing, upserts rewrite equal rows).
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,7 +21,7 @@ from taximeter.plans.loading import fact_table, load_facts, seed_facts
 from taximeter.plans.staging import read_staging, write_staging
 from taximeter.schemas import MART_KEYS, MART_NAMES, MART_SCHEMAS
 from taximeter.sinks.exports import EXPORT_ORDER, write_csv, write_report
-from taximeter.sinks.store import Folder, KeyedTable
+from taximeter.sinks.store import Folder, KeyedTable, SegmentedTable
 
 
 def mart_table(spark: SparkSession, root: str, name: str) -> KeyedTable:
@@ -101,6 +102,26 @@ class RunAllPaths:
         return f"{self.outputs}/run{attempt:04d}/quality"
 
 
+RUN_LOG = "run bigint, started_at timestamp_ntz, stage string, rows_in bigint, rows_out bigint, seconds double, latest_start timestamp_ntz"
+
+
+class StageClock:
+    """The stages of one run: the rows that went into and came out of each, and how long it took."""
+
+    def __init__(self) -> None:
+        self.started_at, self.mark, self.stages = datetime.now(), time.monotonic(), []
+
+    def finish(self, stage: str, rows_in: int, rows_out: int) -> None:
+        now = time.monotonic()
+        self.stages.append((stage, rows_in, rows_out, now - self.mark))
+        self.mark = now
+
+
+def run_log(spark: SparkSession, root: str) -> SegmentedTable:
+    """The log of all full runs under ``root``, five rows for each."""
+    return SegmentedTable(spark, f"{root.rstrip('/')}/run_log", ["run", "stage"], RUN_LOG)
+
+
 def run_all(
     spark: SparkSession,
     records: DataFrame,
@@ -112,24 +133,35 @@ def run_all(
     """Stage, load facts, refresh marts, write the quality report and the CSVs.
 
     A failed quality check is reported, never raised. Exports and reports of a
-    rerun go to the next numbered folder; their content is the same.
+    rerun go to the next numbered folder; their content is the same. Every run
+    adds its stages to the run log, with the counts that the writes observed.
     """
-    paths = RunAllPaths(root.rstrip("/"))
+    paths, clock = RunAllPaths(root.rstrip("/")), StageClock()
     counts = write_staging(records, paths.staging)
     staged = read_staging(spark, paths.staging)
+    clock.finish("staging", counts.rows_read, counts.rows_kept)
 
     facts = fact_table(spark, paths.fact)
     seed_facts(facts, stored)
     loaded = load_facts(facts, staged)
+    clock.finish("fact_load", counts.rows_kept, loaded.inserted)
 
-    refresh_marts(spark, staged, paths.marts)
+    built = {row["mart"]: row["row_count"] for row in refresh_marts(spark, staged, paths.marts).collect()}
+    clock.finish("marts", counts.rows_kept, sum(built.values()))
 
     # An attempt that stopped anywhere in its outputs has left its folder, so this one takes the next.
     attempt = len(Folder(spark, paths.outputs).names()) + 1
     start, end = quality_bounds(runs)
     measures = quality.quality_measures(staged)
     write_report(quality.report_document(measures, start, end, generated_at), paths.reports(attempt))
-    export_marts(spark, paths.marts, paths.exports(attempt))
+    clock.finish("quality", counts.rows_kept, len(quality.CHECK_NAMES))
+    exported = export_marts(spark, paths.marts, paths.exports(attempt)).collect()
+    clock.finish("export", sum(built.values()), sum(row["rows_written"] for row in exported))
+
+    log = run_log(spark, root)
+    run = log.next_number()
+    rows = [(run, clock.started_at, *stage, counts.latest_start) for stage in clock.stages]
+    log.write_segment(spark.createDataFrame(rows, RUN_LOG).coalesce(1), run)
 
     summary = {**counts.as_row(), "facts_inserted": loaded.inserted, "null_id_rows": loaded.null_id_rows}
     return spark.createDataFrame(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ class StagingCounts:
     rows_read: int
     rows_kept: int
     outliers_flagged: int
+    latest_start: datetime | None = None
 
     @property
     def duplicates_removed(self) -> int:
@@ -53,9 +55,13 @@ def write_staging(records: DataFrame, target: str, **limits) -> StagingCounts:
     version, kept = table.write_version(
         staged,
         partition_by=["trip_date"],
-        metrics=[F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("is_outlier"), F.lit(0)).alias("outliers")],
+        metrics=[
+            F.count(F.lit(1)).alias("n"),
+            F.coalesce(F.sum("is_outlier"), F.lit(0)).alias("outliers"),
+            F.max("trip_start_timestamp").alias("latest"),
+        ],
     )
-    counts = StagingCounts(rows_read=rows_read, rows_kept=int(kept["n"]), outliers_flagged=int(kept["outliers"]))
+    counts = StagingCounts(rows_read=rows_read, rows_kept=int(kept["n"]), outliers_flagged=int(kept["outliers"]), latest_start=kept["latest"])
     _count_folder(records.sparkSession, target).write_text(f"{version.rsplit('/', 1)[1]}.json", json.dumps(counts.as_row()))
     return counts
 

@@ -62,11 +62,11 @@ class DatedTable:
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self.key, self.date, self.carried = key, date, list(carried)
         self.log = Folder(spark, f"{self.path}/manifest")
-        self.new_table = {"buckets": buckets, "dates": {}, "tokens": {}}
+        self.new_table = {"buckets": buckets, "dates": {}, "commits": {}, "tokens": {}}
 
     # -- manifest --------------------------------------------------------------------
     def manifest(self) -> dict:
-        """``dates`` (each date's commits), ``tokens`` (what was written under each token) and ``buckets``."""
+        """``dates`` (each date's commits), ``commits`` and ``tokens`` (the dates each one wrote) and ``buckets``."""
         names = [n for n in self.log.names() if n.endswith(".json")]
         return json.loads(self.log.read_text(names[-1])) if names else self.new_table
 
@@ -79,25 +79,32 @@ class DatedTable:
         self.log.write_text(f"{number:09d}.json", json.dumps(manifest))
 
     # -- reading ---------------------------------------------------------------------
-    def _rows(self, pieces: list[tuple[str, str]]) -> DataFrame:
-        """The rows of some (commit, date) pairs."""
+    def _rows(self, pieces: dict[str, list[str]], manifest: dict) -> DataFrame:
+        """The rows of some dates of some commits; a commit wanted whole is listed as one folder."""
         root = f"{self.path}/data"
-        if not pieces:
+        paths = []
+        for commit, dates in pieces.items():
+            whole = len(dates) == len(manifest["commits"][commit])
+            paths += [f"{root}/commit={commit}"] if whole and dates else [f"{root}/commit={commit}/{self.date}={d}" for d in dates]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{root}/commit={commit}/{self.date}={date}" for commit, date in pieces]
         schema = T.StructType([*self.schema.fields, T.StructField("commit", T.StringType())])
         return self.spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*self.schema.fieldNames())
 
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The table, or the rows of some dates (as ``dates_of`` names them), reading no others."""
-        live = self.manifest()["dates"]
-        wanted = live if dates is None else [d for d in dates if d in live]
-        return self._rows([(commit, date) for date in sorted(wanted) for commit in live[date]])
+        manifest, pieces = self.manifest(), {}
+        live = manifest["dates"]
+        for date in live if dates is None else [d for d in dates if d in live]:
+            for commit in live[date]:
+                pieces.setdefault(commit, []).append(date)
+        return self._rows(pieces, manifest)
 
     def written(self, token: str) -> DataFrame:
         """The rows that were written under a token."""
-        commit = self.manifest()["tokens"][token]["commit"]
-        return self._rows([(commit, date) for date in self._dates_in(commit)])
+        manifest = self.manifest()
+        commit = manifest["tokens"][token]["commit"]
+        return self._rows({commit: manifest["commits"][commit]}, manifest)
 
     def dates_of(self, rows: DataFrame) -> list[str]:
         """The distinct dates of some rows, by the names their folders have."""
@@ -128,7 +135,7 @@ class DatedTable:
         place = [T.StructField("commit", T.StringType()), T.StructField("bucket", T.IntegerType())]
         reader = self.spark.read.schema(T.StructType([*fields, *place])).option("basePath", f"{self.path}/keys")
         keys = reader.parquet(*[f"{self.path}/keys/commit={c}" for c in commits]).where(F.col("bucket").isin(buckets))
-        if len(live) < sum(len(self._dates_in(c)) for c in commits):
+        if len(live) < sum(len(manifest["commits"][c]) for c in commits):
             # Some dates of these commits have been replaced since; one row for each date and commit says which are left.
             left = self.spark.createDataFrame(live, "commit string, _date string")
             own = F.coalesce(F.col(self.date).cast("string"), F.lit(NO_DATE))
@@ -147,10 +154,10 @@ class DatedTable:
         seen = Observation(f"commit_{name}") if metrics else None
         target = f"{self.path}/data/commit={name}"
         partitioned_write(rows.select(*self.schema.fieldNames()), [self.date], observation=seen, metrics=metrics).parquet(target)
-        manifest = self.manifest()
-        dates = self._dates_in(name)
+        dates, manifest = self._dates_in(name), self.manifest()
+        manifest["commits"][name] = dates
         if dates:
-            keys = self._rows([(name, d) for d in dates]).select(self.key, self.date, *self.carried, self.bucket(manifest).alias("bucket"))
+            keys = self._rows({name: dates}, manifest).select(self.key, self.date, *self.carried, self.bucket(manifest).alias("bucket"))
             partitioned_write(keys, ["bucket"]).parquet(f"{self.path}/keys/commit={name}")
         live = {date: commits for date, commits in manifest["dates"].items() if date not in replaced}
         live |= {date: [*live.get(date, []), name] for date in dates}

@@ -17,6 +17,7 @@ carry a random suffix, so a redo never touches an earlier attempt's files.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from functools import reduce
@@ -306,22 +307,21 @@ class SegmentedTable:
 
 
 class ProgressLog:
-    """Durable job progress: one committed one-row entry per finished step."""
+    """Durable job progress: one small JSON file for each finished step."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.folder = Folder(spark, path)
 
-    def entries(self) -> dict[int, str]:
-        return _entries(self.folder, "p")
+    def entries(self) -> dict[int, dict]:
+        """What was recorded of each step, by its number."""
+        names = [n for n in self.folder.names() if n.endswith(".json")]
+        return {int(n.removesuffix(".json")): json.loads(self.folder.read_text(n)) for n in names}
 
-    def record(self, number: int, row: DataFrame) -> str:
-        done = self.entries().get(number)
-        if done is not None:
-            return done
-        target = _new_entry(self.folder, "p", number)
-        row.coalesce(1).write.mode("errorifexists").parquet(target)
-        return target
+    def record(self, number: int, entry: dict) -> None:
+        """Record a finished step; one that has been recorded stays as it is. Times are stored as text."""
+        name = f"{number:09d}.json"
+        if not self.folder.exists(name):
+            self.folder.write_text(name, json.dumps(entry, default=str))
 
 
 __all__ = ["Folder", "KeyedTable", "ProgressLog", "SegmentedTable", "VersionedTable", "key_match"]
