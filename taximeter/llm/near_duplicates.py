@@ -13,12 +13,13 @@ many as the signature needs, whatever its length.
 Texts that share a band of the signature may be near duplicates. First, in each
 band's group every text is compared with the group's first and last text in the
 order of a hash, so a group costs in proportion to its size, and most near
-duplicates fall into one class. Then the texts of groups that still hold several
-classes are joined on their rarest shingles: two texts as similar as the
-threshold must share one among the first few of each, however many others have
-most of their words in common. Candidates count as linked if the exact
-similarity of their shingle sets reaches the threshold, and the connected
-components of the links are the classes.
+duplicates fall into one class. What remains are groups of texts with much in
+common, such as a template, that are in several classes. They are compared by
+what sets them apart from the rest of their group: texts close to the group's
+usual words are linked to the closest one, and the others are joined on their
+rarest differences, of which near duplicates must share one. Candidates count
+as linked if the exact similarity of their shingle sets reaches the threshold,
+and the connected components of the links are the classes.
 
 Equal texts are reduced to one before they are compared. Null and empty texts
 are equal; texts without a word are like equal texts only. A text of fewer
@@ -42,6 +43,7 @@ from taximeter.llm.tables import stored
 WORDS = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 20, 4
+SLACK = 1e-6  # for rounding where fractions of sizes are compared
 WORD = re.compile(r"\w+")
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -194,34 +196,59 @@ def unsettled(pairs: DataFrame, sets: DataFrame, classes: DataFrame) -> DataFram
     return classed.join(apart, "class", "left_semi").select("key", "class", "items")
 
 
-def rare_candidates(texts: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of texts of two classes that may reach the threshold, by their rarest shingles.
+def differences(texts: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Each text as what sets it apart from its group: the items it has beside the group's usual ones, and those it lacks.
 
-    Sets of x and y items that reach threshold t share at least t / (1 + t) *
-    (x + y) items. With the items of all sets in one order, the first shared one
-    therefore has that many places from it to the end of either set. Shingles of
-    a single class come first in the order and are shared by no pair, then the
-    rarest; so what is common to many texts rarely stands far enough in front.
+    An item is usual if more than half of the group's texts have it, so copies
+    of a template, or texts that share a long passage, are left with their own
+    words. Texts a and b of any sizes are near duplicates if they differ in at
+    most ``(1 - t) / (1 + t)`` of ``a + b`` items. ``excess`` is the number of
+    differences from the usual items beyond that share of the text's own size:
+    two texts whose excesses add up to 0 or less are near duplicates for
+    certain, and any others must have more than half that sum of differences in
+    common. ``low`` is the lowest excess in the group, of the text ``lowest``.
     """
-    places = texts.select("key", "class", F.size("items").alias("size"), F.explode("items").alias("item"))
-    counts = places.groupBy("item").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-    common = places.join(counts.where("low != high").select("item", "n"), "item")
-    ordered = common.groupBy("key", "class", "size").agg(F.sort_array(F.collect_list(F.struct("n", "item")), asc=False).alias("items"))
-    # ``left`` counts the places from an item to the end of its set. The slack is for rounding.
-    ranked = ordered.select("key", "class", "size", F.posexplode("items.item").alias("left", "item")).withColumn("left", F.col("left") + 1)
-    share = threshold / (1 + threshold)
-    reach = lambda least: F.col("left") >= F.col("size") * least - 1e-6
-    front = stored(ranked.where(reach(threshold)), "rare-shingles")
-    # The smaller set of a pair needs fewer of its items. Classes are paired first, so that no class is paired with itself.
-    small, large = [
-        rows.select("item", *[F.col(c).alias(f"{k}_{c}") for c in ("key", "class", "size", "left")])
-        for k, rows in (("a", front.where(reach(2 * share))), ("b", front))
+    grouped = texts.join(groups.select(F.col("node").alias("key"), F.col("component").alias("group")), "key")
+    sizes = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("texts"))
+    counts = grouped.select("group", F.explode("items").alias("item")).groupBy("group", "item").agg(F.count(F.lit(1)).alias("n"))
+    usual = counts.join(sizes, "group").where("2 * n > texts").groupBy("group").agg(F.collect_list("item").alias("usual"))
+    both = grouped.join(usual, "group", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<bigint>")))
+    apart = F.concat(F.array_except("items", "usual"), F.array_except("usual", "items"))
+    allowed = F.size("items") * ((1 - threshold) / (1 + threshold))
+    found = stored(both.select("key", "class", "group", apart.alias("apart"), (F.size(apart) - allowed).alias("excess")), "differences")
+    lowest = found.groupBy("group").agg(F.min(F.struct("excess", "key", "class")).alias("lowest"))
+    return found.join(lowest, "group").select(
+        "key", "class", "group", "apart", "excess", F.col("lowest.excess").alias("low"), F.col("lowest.key").alias("lowest"), F.col("lowest.class").alias("lowest_class")
+    )
+
+
+def rare_candidates(texts: DataFrame) -> DataFrame:
+    """All pairs of a group's texts that may be near duplicates, but for those that ``certain`` links connect.
+
+    With the differences of all texts in one order, the first one that a pair
+    shares has at least as many places from it to the end of either text as the
+    pair must share. Differences that stand in one class only come first, then
+    the rarest, so few texts meet there. One text of each pair is not ``near``
+    the lowest one, which bounds what the other must share.
+    """
+    near = F.col("excess") + F.col("low") <= SLACK
+    joined = texts.where(near).select("group", "class").distinct().withColumn("joined", F.lit(True))
+    classed = texts.withColumn("near", near).join(joined, ["group", "class"], "left")
+    classed = classed.withColumn("class", F.when(F.col("joined"), F.col("lowest_class")).otherwise(F.col("class")))
+    places = classed.select("group", "class", "key", "near", "excess", "low", F.explode("apart").alias("item"))
+    counts = places.groupBy("group", "item").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("one"), F.max("class").alias("other"))
+    common = places.join(counts.where("one != other").select("group", "item", "n"), ["group", "item"])
+    text = ["group", "class", "key", "near", "excess", "low"]
+    ordered = common.groupBy(*text).agg(F.sort_array(F.collect_list(F.struct("n", "item")), asc=False).alias("items"))
+    ranked = stored(ordered.select(*text, F.posexplode("items.item").alias("left", "item")).withColumn("left", F.col("left") + 1), "rare-shingles")
+    reach = lambda least: F.col("left") >= (F.col("excess") + least) / 2 - SLACK
+    far, any_text = [
+        rows.select("group", "item", *[F.col(c).alias(f"{k}_{c}") for c in ("key", "class", "near", "excess", "left")])
+        for k, rows in (("a", ranked.where(~F.col("near") & reach(F.col("low")))), ("b", ranked.where(reach(F.abs("low")))))
     ]
-    classes = [rows.select("item", f"{k}_class").distinct() for k, rows in (("a", small), ("b", large))]
-    met = classes[0].join(classes[1], "item").where("a_class != b_class")
-    least = (F.col("a_size") + F.col("b_size")) * share - 1e-6
-    near = (F.col("a_size") <= F.col("b_size")) & (F.least("a_left", "b_left") >= least)
-    pairs = met.join(small, ["item", "a_class"]).join(large, ["item", "b_class"]).where(near)
+    enough = F.least("a_left", "b_left") >= (F.col("a_excess") + F.col("b_excess")) / 2 - SLACK
+    once = F.col("b_near") | (F.col("a_key") < F.col("b_key"))
+    pairs = far.join(any_text, ["group", "item"]).where((F.col("a_class") != F.col("b_class")) & once & enough)
     return pairs.select(F.least("a_key", "b_key").alias("a"), F.greatest("a_key", "b_key").alias("b")).distinct()
 
 
@@ -232,8 +259,10 @@ def near_duplicate_texts(documents: DataFrame, threshold: float = THRESHOLD, tex
     sets = stored(shingle_sets(documents, pairs, text), "shingles")
     classes = components(similar_pairs(pairs, sets, threshold))
     rest = stored(unsettled(pairs, sets, classes), "unsettled")
-    more = stored(similar_pairs(rare_candidates(rest, threshold), rest, threshold), "links")
-    if not more.isEmpty():
+    if not rest.isEmpty():
+        apart = stored(differences(rest, components(pairs), threshold), "apart")
+        certain = apart.where(F.col("excess") + F.col("low") <= SLACK).select(F.col("key").alias("a"), F.col("lowest").alias("b"))
+        more = similar_pairs(rare_candidates(apart), rest, threshold).unionByName(certain)
         classes = components(more.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     return signed.select("doc_id", "key"), classes.select(F.col("node").alias("key"), F.col("component").alias("class"))
 
