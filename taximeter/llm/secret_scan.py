@@ -5,7 +5,8 @@ Three kinds of secrets stand on their own: a value assigned to a name such as
 nothing alone: a bare 40-character key, a user name and a service address turn
 up in ordinary text. These weak candidates are reported only when a
 complementary part lies in the same scope (a stretch of text without a blank
-line), however far apart the two are: a bare key beside an access key id, a user name beside
+line), however far apart the two are, but not where they overlap, as a user name
+in a link does: a bare key beside an access key id, a user name beside
 an assigned value or an address, an address beside a user name or an assigned
 value. The interval join runs over sorted starts within each text, so its cost
 grows with the number of candidates and not with their pairs.
@@ -47,6 +48,12 @@ def scopes(text: str) -> list[int]:
     return [m.start() for m in re.finditer(r"\n\s*\n", text)]
 
 
+def apart(starts: tuple[int, ...], ends: tuple[int, ...], low: int, high: int) -> bool:
+    """Whether one of some spans, which are in order and do not overlap, lies between two places."""
+    first = bisect_left(starts, low)
+    return first < len(starts) and ends[first] <= high
+
+
 def secrets_in(text: str) -> list[tuple[str, int, int]]:
     """All secrets of a text by start, then kind."""
     found: dict[str, list[tuple[int, int]]] = {}
@@ -58,13 +65,13 @@ def secrets_in(text: str) -> list[tuple[str, int, int]]:
     weak = {kind: [m.span() for m in pattern.finditer(text)] for kind, pattern, _ in WEAK} if strong or "://" in text else {}
     if any(weak.values()):
         ends = scopes(text)
-        parts = {kind: [start for start, _ in spans] for kind, spans in {**found, **weak}.items()}
+        parts = {kind: tuple(zip(*spans)) for kind, spans in {**found, **weak}.items() if spans}
         for kind, _, partners in WEAK:
             for start, end in weak[kind]:
                 scope = bisect_left(ends, start)
                 low = ends[scope - 1] if scope else 0
                 high = ends[scope] if scope < len(ends) else len(text)
-                if any(bisect_left(parts.get(p, []), low) < bisect_left(parts.get(p, []), high) for p in partners):
+                if any(apart(*parts[p], low, start) or apart(*parts[p], end, high) for p in partners if p in parts):
                     strong.append((kind, start, end))
     return sorted(strong, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -1,12 +1,17 @@
 """Toxicity scores by weak supervision.
 
-Many simple voters look at a text: its annotator, a list of common insults, and
-lists of words and word beginnings that labelled rows use more often in toxic
-texts, one list for each length. None is reliable. A generative label model estimates from
-their votes alone how often each is right about toxic and about clean texts,
-and how far voters repeat each other; voters that agree beyond what their
-accuracy explains share their weight. Its posterior labels train a linear
-classifier on the words and word beginnings themselves, which scores every text.
+Many simple voters look at a text: does it have any, or several, of the common
+English insults; does it have words, or word beginnings of some length, that are
+told to be toxic, a few or many of them. These lists come from labelled texts,
+but never from the text that is voted on: labelled texts are cut into folds, and
+the lists that vote on a fold are drawn up from the others. How much evidence a
+voter asks for is set by how many clean texts it may get wrong. None of the
+voters is reliable, and no text's own label is a vote. A generative label model
+estimates from the votes alone how often each voter is right about toxic and
+about clean texts, and how far voters repeat each other; voters that agree
+beyond what their accuracy explains share their weight. Its posterior labels
+choose the words and word beginnings of a linear classifier and train it; the
+classifier scores every text.
 
 The model is fitted on at most ``rows`` labelled texts, chosen by a hash of the
 id, so fitting costs the same for any corpus. Scoring reads every whole text;
@@ -25,8 +30,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS = 5_000
+FOLDS = 5
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 6, 8)  # letters; 0 stands for the whole word
+WRONG = (0.002, 0.01)  # the shares of clean texts that voters may call toxic; they set how much evidence a voter asks for
 # Common English insults.
 INSULTS = frozenset("idiot idiots moron morons stupid dumb loser losers scum trash garbage pathetic worthless disgusting clown jerk fool creep ugly".split())
 
@@ -80,12 +87,12 @@ class Scorer(dict):
 def label_model(votes: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
     """Posterior probability of toxicity from votes of 0 and 1, and each voter's rates.
 
-    The first voter, the annotator, is believed to begin with. Expectation
+    A text that a quarter of the voters call toxic is believed to be, to begin with. Expectation
     maximisation over the voters' rates of voting 1 on toxic and on
     clean texts. Votes that still correlate within the two classes are counted
     as repeats: each voter's weight is one over its summed correlation.
     """
-    posterior = np.clip(votes[:, 0], 0.1, 0.9)
+    posterior = np.where(votes.mean(axis=1) >= 0.25, 0.9, 0.1)
     weight = np.ones(votes.shape[1])
     for _ in range(rounds):
         sure = np.stack([posterior, 1 - posterior])
@@ -99,9 +106,19 @@ def label_model(votes: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.nda
     return posterior, rates
 
 
+def log_odds(feat: np.ndarray, row: np.ndarray, toxic: np.ndarray, counted: np.ndarray, size: int) -> np.ndarray:
+    """How much more often toxic texts have each feature than clean ones, of the texts that are counted; 0 for rare features."""
+    seen = np.bincount(feat, counted[row], minlength=size)
+    bad = np.bincount(feat, toxic[row], minlength=size)
+    odds = np.log((bad + 0.1) / max(1.0, toxic.sum())) - np.log((seen - bad + 0.5) / max(1.0, (counted - toxic).sum()))
+    return np.where(bad < 3.5, 0, odds)
+
+
 def fit(texts: list[str], toxic: list[int], rounds: int = 400) -> ToxicityModel:
-    """Fit the voters, the label model and the classifier on labelled texts."""
+    """Fit the voters, the label model and the classifier on labelled texts; without any, no text is toxic."""
     toxic, n = np.asarray(toxic, dtype=float), len(texts)
+    if not n:
+        return ToxicityModel({}, -2.0, 0.0)
     ids, size, known = FeatureIds(), np.ones(n), np.zeros(n)
     feats, counts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
     lengths = np.zeros(n, dtype=np.int64)
@@ -115,18 +132,25 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 400) -> ToxicityModel:
     feat, count, row = np.concatenate(feats).astype(np.int64), np.concatenate(counts).astype(float), np.repeat(np.arange(n), lengths)
     names = list(ids.number)
     length = np.array([int(name[0]) for name in names], dtype=np.int64)
-    seen = np.bincount(feat, minlength=len(names))
-    bad = np.bincount(feat, toxic[row], minlength=len(names))
-    odds = np.log((bad + 0.1) / max(1.0, toxic.sum())) - np.log((seen - bad + 0.5) / max(1.0, n - toxic.sum()))
-    odds[bad < 4] = 0
-
-    voters = {"annotator": toxic > 0, "insult": known > 0, "insults": known > 1}
-    for letters in (0, *STEMS):
-        told = np.where((length == letters) & (odds > 2), odds, 0)
-        sums = np.bincount(row, told[feat], minlength=n)
-        voters[f"first {letters} letters" if letters else "words"] = sums > 0.3 * np.sqrt(size) + 1
+
+    voters, kinds = {"insult": known > 0, "insults": known > 1}, (0, *STEMS)
+    fold = np.where(toxic > 0, np.cumsum(toxic), np.cumsum(1 - toxic)).astype(int) % FOLDS  # as many toxic texts in each
+    evidence = np.zeros((len(kinds), n))
+    for own in range(FOLDS):
+        others = fold[row] != own
+        counted = (fold != own).astype(float)
+        told = log_odds(feat[others], row[others], toxic * counted, counted, len(names))
+        for kind, letters in enumerate(kinds):
+            listed = np.where((length == letters) & (told > 2), told, 0)
+            evidence[kind] += np.bincount(row[~others], listed[feat[~others]], minlength=n)
+    evidence /= 0.3 * np.sqrt(size) + 1
+    for letters, found in zip(kinds, evidence):
+        for wrong in WRONG:
+            least = np.quantile(found[toxic == 0], 1 - wrong) if (toxic == 0).any() else 0.0
+            voters[f"first {letters} letters, {wrong:.1%}" if letters else f"words, {wrong:.1%}"] = found > least
     posterior, rates = label_model(np.stack(list(voters.values()), axis=1).astype(float))
 
+    odds = log_odds(feat, row, posterior, np.ones(n), len(names))
     chosen = np.flatnonzero(odds > 1.2)
     used = odds[feat] > 1.2
     row, col = row[used], np.searchsorted(chosen, feat[used])
