@@ -5,11 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from taximeter.operators import analysis, feed
+from taximeter.operators.staging import type_trips
+from taximeter.plans import loading
+from taximeter.sources import feed as pages_source
 from taximeter.sources import recorded
+from taximeter.streaming import ingest
 from tests.records import records
 
 
@@ -81,29 +86,49 @@ def recording(spark, *pages):
     return spark.createDataFrame([(s, r, *window, o, 2, b if isinstance(b, str) else json.dumps(b)) for r, s, o, b in pages], schema)
 
 
-def test_recorded_pages_are_followed_and_compared(spark):
+def test_pages_are_followed_and_compared(spark, scratch):
     landed = records(spark, {"trip_id": "a", "run_id": 2}, {"trip_id": "b", "run_id": 2}, {"trip_id": "b", "run_id": 2, "pos": 1}, {"trip_id": "z", "run_id": 9})
     sent = {r["trip_id"]: {k: v for k, v in r.asDict().items() if v is not None and k not in ("run_id", "page", "pos")} for r in landed.collect()}
     other = {**sent["a"], "trip_id": "c", "trip_start_timestamp": "2026-03-09T00:00:00"}
     pages = recording(
         spark,
         (2, 1, 0, [sent["a"], other]),
-        (2, 1, 0, [sent["a"], other]),  # recorded twice
         (2, 1, 2, [other]),
         (2, 1, 4, [sent["b"]]),  # after the last page
         (2, 2, 2, [sent["b"]]),  # its first page is missing
         (3, 3, 0, []),
     )
-    read = recorded.followed_pages(pages)
+    pages_source.keep_pages(pages, f"{scratch}/feed")
+    pages_source.keep_pages(pages.limit(1), f"{scratch}/feed")  # answered and kept twice
+    read = pages_source.read_feed(spark, f"{scratch}/feed")
     got = sorted(tuple(r) for r in feed.compare_recording(read, recorded.page_records(read), landed).collect())
     assert got == [(2, 2, 3, 2, 2, 1, 1), (3, 1, 0, 0, 0, 0, 0)]
 
 
 @pytest.mark.parametrize("body", ['{"error": "busy"}', "[{", "", None])
-def test_a_page_that_is_no_array_fails(spark, body):
-    page = recording(spark, (2, 1, 0, "")).drop("body").selectExpr("*", "NULL AS body" if body is None else f"'{body}' AS body")
+def test_a_page_that_is_no_array_fails(spark, scratch, body):
+    page = recording(spark, (2, 1, 0, "")).drop("body").selectExpr("*", "CAST(NULL AS STRING) AS body" if body is None else f"'{body}' AS body")
     with pytest.raises(Exception, match="not a JSON array"):
-        recorded.followed_pages(page).collect()
+        pages_source.keep_pages(page, f"{scratch}/feed")
+        pages_source.read_feed(spark, f"{scratch}/feed").collect()
+
+
+def test_a_restarted_feed_stream_takes_only_new_pages(spark, scratch):
+    trips = records(spark, *[{"trip_id": t} for t in "abcd"], {"trip_id": None}, {"trip_id": "s"})
+    sent = {r["trip_id"]: {k: v for k, v in r.asDict().items() if v is not None and k not in ("run_id", "page", "pos")} for r in trips.collect()}
+    stored = loading.stored_as_facts(type_trips(trips.where("trip_id = 's'")))
+    revised = {**sent["a"], "fare": "99"}
+    load = lambda: ingest.ingest_feed(spark, f"{scratch}/feed", stored, f"{scratch}/work")
+    pages_source.keep_pages(recording(spark, (2, 1, 0, [sent["a"], sent["b"]]), (2, 2, 0, [sent[None]])), f"{scratch}/feed")
+    assert {r["trip_id"] for r in load().collect()} == {"s", "a", "b"}
+    pages_source.keep_pages(recording(spark, (2, 1, 2, [sent["c"]]), (3, 3, 0, [revised, {**sent["s"], "fare": "1"}]), (3, 3, 2, [])), f"{scratch}/feed")
+    fares = {r["trip_id"]: str(r["fare"]) for r in load().collect()}
+    assert fares == {t: "12.25" for t in "sabc"}
+    kept = sorted(p.name for p in Path(f"{scratch}/work/pages").iterdir())
+    offsets = [sorted(int(x.name.split("=")[1]) for x in Path(f"{scratch}/work/pages/{k}").rglob("page_offset=*")) for k in kept]
+    assert offsets == [[0, 0], [0, 2, 2]]  # the first pages of the first two slices were not taken again
+    aside = ingest.FeedStream(spark, f"{scratch}/work", stored).without_id.read()
+    assert [r["trip_id"] for r in aside.collect()] == [None]
 
 
 def test_revenue_alerts_at_the_border(spark):
