@@ -2,11 +2,13 @@
 
 Each licence has a notice (the words it usually stands in) and a key phrase
 inside it that must be present. Document frequencies over the whole corpus say
-which two words of every key phrase are rarest; these two, with their places,
-are the index. A text's words are looked up there: where the rarest word of a
-phrase stands, the second must stand at the right distance, and only then is
-the whole phrase compared. Every place of a phrase holds its rarest word, so
-none is missed, while common words such as "the" are never looked up.
+which two words of every key phrase are rarest. They make up the index, a list
+of postings: word, licence, and the word's place in the phrase. A licence more
+is two postings more; the query stays as it is. Every word of a text that is in
+the index is looked up there, and tells where in the text a phrase would start.
+Where both words of a licence agree on a start, the whole phrase is compared.
+Every place of a phrase holds its two rarest words, so none is missed, while
+common words such as "the" are never looked up.
 
 Texts are read whole. A null or empty text has no words and no licence.
 """
@@ -15,7 +17,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,59 +83,67 @@ def rarity(documents: DataFrame, licences: list[Licence] = LICENCES, text: str =
     return {w: math.log(most / (seen.get(w, 0) + 1)) + 0.1 for w in words}
 
 
+def postings(licences: list[Licence], idf: dict[str, float], rank: int) -> list[tuple[str, int, int]]:
+    """Each licence's word of a rank by rarity: the word, the licence's number and the word's place in the key phrase."""
+    found = []
+    for number, x in enumerate(licences):
+        by_rarity = sorted(range(len(x.words)), key=lambda i: (-idf[x.words[i]], i))
+        place = by_rarity[min(rank, len(by_rarity) - 1)]
+        found.append((x.words[place], number, place))
+    return found
+
+
+def table(rows: list[tuple], *names: str) -> Column:
+    """A constant list of structs."""
+    value = lambda v: v if isinstance(v, Column) else F.lit(v)
+    return F.array(*[F.struct(*[value(v).alias(name) for v, name in zip(row, names)]) for row in rows])
+
+
 def scan_licences(documents: DataFrame, licences: list[Licence] = LICENCES, text: str = "text") -> DataFrame:
     """Add ``n_words``, ``matches``, ``labels``, ``base_labels`` and ``score`` to every document.
 
     ``matches`` has a struct for each place of a key phrase: ``licence`` (its
     number in ``licences``), ``start`` (the phrase's first word, from 0) and
     ``share`` (how much of the notice, weighted by rarity, stands around it).
-    ``score`` is the highest share, 0 without a match.
+    ``score`` is the highest share, 0 without a match. Columns that the
+    documents have under these names are replaced.
     """
     idf = rarity(documents, licences, text)
-    words = F.col("_words")
-    entries = []
-    for number, x in enumerate(licences):
-        rare, second = sorted(range(len(x.words)), key=lambda i: (-idf[x.words[i]], i))[:2]
-        entries.append((number, x, rare, second))
-    index_words = sorted({x.words[rare] for _, x, rare, _ in entries})
-
-    def places(number: int, x: Licence, rare: int, second: int) -> Column:
-        starts = F.transform(
-            F.filter(F.col("_rare"), lambda p: F.get(words, p) == x.words[rare]), lambda p: p - F.lit(rare)
-        )
-        near = F.filter(starts, lambda s: F.when(s >= 0, F.get(words, s + second) == x.words[second]).otherwise(False))
-        phrase = F.array(*[F.lit(w) for w in x.words])
-        exact = F.filter(near, lambda s: F.slice(words, s + 1, len(x.words)) == phrase)
-        notice = x.notice.split()
-        total = sum(idf[w] for w in notice)
-
-        def share(start: Column) -> Column:
-            present = [
-                F.when(F.get(words, start + (i - x.lead)) == w, idf[w] / total).otherwise(0.0) for i, w in enumerate(notice)
-            ]
-            return F.least(F.lit(1.0), reduce(Column.__add__, present))
-
-        return F.transform(
-            exact,
-            lambda s: F.struct(F.lit(number).alias("licence"), s.cast("long").alias("start"), share(s).alias("share")),
-        )
-
-    def labels(among: list[int]) -> Column:
-        names = F.array(*[F.lit(x.label) for x in licences])
-        chosen = F.filter(F.col("matches"), lambda m: m["licence"].isin(among))
-        return F.array_join(F.array_sort(F.array_distinct(F.transform(chosen, lambda m: F.get(names, m["licence"])))), ",")
-
-    rare_places = F.filter(
-        F.transform(words, lambda w, i: F.when(w.isin(index_words), i)), lambda i: i.isNotNull()
-    )
-    base = [n for n, x in enumerate(licences) if x.base]
+    index = [postings(licences, idf, rank) for rank in (0, 1)]
+    weight = lambda x: sum(idf[w] for w in x.notice.split())
+    notices = [[(w, i - x.lead, idf[w] / weight(x)) for i, w in enumerate(x.notice.split())] for x in licences]
+    templates = table([(x.label, x.base, x.words, table(n, "word", "offset", "weight")) for x, n in zip(licences, notices)], "label", "base", "phrase", "notice")
+    words, template = F.col("_words"), lambda match: F.get(templates, match["licence"])
+
+    def starts(rank: int) -> Column:
+        """Where the phrases would start by their word of this rank."""
+        entries = table(index[rank], "word", "licence", "place")
+        found = lambda at: F.filter(entries, lambda e: e["word"] == F.get(words, at))
+        start = lambda at: F.transform(found(at), lambda e: F.struct(e["licence"].alias("licence"), (at - e["place"]).alias("start")))
+        return F.flatten(F.transform("_rare", start))
+
+    def share(match: Column) -> Column:
+        present = F.transform(template(match)["notice"], lambda n: F.when(F.get(words, match["start"] + n["offset"]) == n["word"], n["weight"]).otherwise(0.0))
+        return F.least(F.lit(1.0), F.aggregate(present, F.lit(0.0), lambda a, b: a + b))
+
+    def whole(match: Column) -> Column:
+        phrase = template(match)["phrase"]
+        return F.when(match["start"] >= 0, F.slice(words, F.greatest(match["start"], F.lit(0)) + 1, F.size(phrase)) == phrase).otherwise(False)
+
+    def labels(chosen: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(chosen, lambda m: template(m)["label"]))), ",")
+
+    indexed = sorted({word for entries in index for word, *_ in entries})
+    rare = F.filter(F.transform(words, lambda w, i: F.when(w.isin(indexed), i)), lambda i: i.isNotNull())
+    described = lambda m: F.struct(m["licence"].alias("licence"), m["start"].cast("long").alias("start"), share(m).alias("share"))
     return (
         documents.withColumn("_words", text_words(F.col(text)))
-        .withColumn("_rare", rare_places)
+        .withColumn("_rare", rare)
         .withColumn("n_words", F.size("_words").cast("long"))
-        .withColumn("matches", F.when(F.size("_rare") > 0, F.concat(*[places(*e) for e in entries])).otherwise(F.array()))
-        .drop("_words", "_rare")
-        .withColumn("base_labels", labels(base))
-        .withColumn("labels", labels(list(range(len(licences)))))
+        .withColumn("_starts", F.when(F.size("_rare") > 0, F.array_intersect(starts(0), starts(1))))
+        .withColumn("matches", F.coalesce(F.transform(F.filter("_starts", whole), described), F.array()))
+        .drop("_words", "_rare", "_starts")
+        .withColumn("base_labels", labels(F.filter("matches", lambda m: template(m)["base"])))
+        .withColumn("labels", labels(F.col("matches")))
         .withColumn("score", F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)))
     )
