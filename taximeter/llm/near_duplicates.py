@@ -211,7 +211,8 @@ def differences(texts: DataFrame, groups: DataFrame, threshold: float) -> DataFr
     grouped = texts.join(groups.select(F.col("node").alias("key"), F.col("component").alias("group")), "key")
     sizes = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("texts"))
     counts = grouped.select("group", F.explode("items").alias("item")).groupBy("group", "item").agg(F.count(F.lit(1)).alias("n"))
-    usual = counts.join(sizes, "group").where("2 * n > texts").groupBy("group").agg(F.collect_list("item").alias("usual"))
+    # Most items of a large group stand in one text only and go before the join.
+    usual = counts.where("n > 1").join(sizes, "group").where("2 * n > texts").groupBy("group").agg(F.collect_list("item").alias("usual"))
     both = grouped.join(usual, "group", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<bigint>")))
     apart = F.concat(F.array_except("items", "usual"), F.array_except("usual", "items"))
     allowed = F.size("items") * ((1 - threshold) / (1 + threshold))
