@@ -48,6 +48,18 @@ def format_chats(spark: SparkSession, folder: str) -> DataFrame:
     return chats.render_conversations(read_table(spark, folder, "conversations"))
 
 
+def render_irregular(spark: SparkSession, folder: str) -> DataFrame:
+    """Render the conversations in which a turn has no number or shares it with another.
+
+    Repeated rows count once. Different turns of one number all stay, next to
+    each other, and those without a number come last.
+    """
+    turns = read_table(spark, folder, "conversations")
+    irregular = turns.groupBy("conv_id").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("turn").alias("numbers")).where("rows > numbers")
+    known = irregular.select(F.col("conv_id").alias("_id"))
+    return chats.render_conversations(turns.join(known, turns["conv_id"].eqNullSafe(known["_id"]), "left_semi"))
+
+
 def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences of every document, with the number and first and last place of the base phrases."""
     scanned = licenses.scan_licences(read_table(spark, folder, "documents"))
