@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taximeter.operators import analysis, dashboards, feed, marts, metrics, quality, reconciliation
+from taximeter.operators import analysis, dashboards, dictionary, feed, fleet, marts, metrics, quality, reconciliation
 from taximeter.operators.staging import load_counts as count_load
 from taximeter.operators.staging import stage_trips as stage
 from taximeter.plans import loading, refresh, reload, star
@@ -272,6 +272,31 @@ def statistical_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.statistical_outliers(staged_once(spark, folder))
 
 
+def empty_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Where taxis go without a passenger between two trips."""
+    return fleet.empty_moves(staged(spark, folder))
+
+
+def idle_taxis(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxis on duty and taxis without a passenger, hour by hour."""
+    return fleet.idle_taxis(staged_once(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected trips per pickup area and hour of the last week, beside the real ones."""
+    return fleet.demand_forecast(staged_once(spark, folder))
+
+
+def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, meaning, missing values, distinct values and range of every column of the fact table."""
+    return dictionary.data_dictionary(_loaded_facts(spark, folder).read())
+
+
+def trip_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each trip as the feed revised it."""
+    return feed.trip_history(tables.trip_records(spark, folder))
+
+
 def revised_trips(spark: SparkSession, folder: str) -> DataFrame:
     return feed.revised_trips(tables.trip_records(spark, folder))
 

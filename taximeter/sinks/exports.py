@@ -49,10 +49,9 @@ def write_csv(df: DataFrame, folder: str, name: str, order: list[str]) -> str:
 
     Lines are built with column expressions and written as text: Spark's CSV
     writer would turn a line break inside a quoted field into the line
-    separator. The header sorts first. A mart has one row per key of a small
-    key space (dates, hours, areas), so a single sorted output file is cheap;
-    the sort is a range shuffle and the one output partition only concatenates
-    the sorted ranges.
+    separator. The header sorts first. One task sorts and writes the whole
+    file, as a single file needs; a mart has one row per key (dates, hours,
+    areas, companies), and a task that runs out of memory sorts on disk.
     """
     spark = df.sparkSession
     header = ",".join(
