@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taximeter.llm.components import components
-from taximeter.llm.tables import stored
+from taximeter.llm.tables import stored, unused
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -280,11 +280,12 @@ def without_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD,
     """One document of each class: of the texts the first by key, of its documents the one with the lowest id."""
     keys, classes = near_duplicate_texts(documents, threshold, text)
     others = classes.where(F.col("key") != F.col("class")).select("key")
-    rows = keys.groupBy("key", "doc_id").agg(F.count(F.lit(1)).alias("_rows"))
-    first = rows.groupBy("key").agg(F.min(F.struct("doc_id", "_rows")).alias("_first")).join(others, "key", "left_anti")
-    chosen = first.select(F.col("key").alias("_key"), F.col("_first.doc_id").alias("_id"), "_first._rows")
-    same = (text_key(documents[text]) == F.col("_key")) & documents["doc_id"].eqNullSafe(F.col("_id"))
+    key, chosen_id, copies = unused(documents, "_key", "_id", "_rows")
+    rows = keys.groupBy("key", "doc_id").agg(F.count(F.lit(1)).alias("copies"))
+    first = rows.groupBy("key").agg(F.min(F.struct("doc_id", "copies")).alias("first")).join(others, "key", "left_anti")
+    chosen = first.select(F.col("key").alias(key), F.col("first.doc_id").alias(chosen_id), F.col("first.copies").alias(copies))
+    same = (text_key(documents[text]) == F.col(key)) & documents["doc_id"].eqNullSafe(F.col(chosen_id))
     kept = documents.join(chosen, same)
-    once = kept.where(F.col("_rows") == 1).select(documents.columns)
-    repeated = kept.where(F.col("_rows") > 1).dropDuplicates(["_key"]).select(documents.columns)
+    once = kept.where(F.col(copies) == 1).select(documents.columns)
+    repeated = kept.where(F.col(copies) > 1).dropDuplicates([key]).select(documents.columns)
     return once.unionByName(repeated)

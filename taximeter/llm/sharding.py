@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taximeter.llm.tables import stored
+from taximeter.llm.tables import stored, unused
 
 
 def shard_of(key: Column, weights: Sequence[float]) -> Column:
@@ -40,19 +40,20 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
 
 
 def with_slots(rows: DataFrame, shard: str = "shard", slot: str = "slot") -> DataFrame:
-    """Number the rows of each shard from 0 without gaps.
+    """Number the rows of each shard from 0 without gaps, in a column that replaces any of that name.
 
     No task ever holds a whole shard: the rows are stored once with the number
     of the task that wrote them, each (shard, task) part is numbered on its own,
     and a running sum over the small table of part sizes gives its first slot.
     """
-    parts = stored(rows.withColumn("_part", F.spark_partition_id()), "shard-slots")
-    before = Window.partitionBy(shard).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = parts.groupBy(shard, "_part").agg(F.count(F.lit(1)).alias("_rows"))
-    first = sizes.select(shard, "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_first"))
-    within = Window.partitionBy(shard, "_part").orderBy(*rows.columns)
+    part, row, count, start = unused(rows, "_part", "_row", "_rows", "_first")
+    parts = stored(rows.withColumn(part, F.spark_partition_id()), "shard-slots")
+    before = Window.partitionBy(shard).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = parts.groupBy(shard, part).agg(F.count(F.lit(1)).alias(count))
+    first = sizes.select(shard, part, F.coalesce(F.sum(count).over(before), F.lit(0)).alias(start))
+    within = Window.partitionBy(shard, part).orderBy(*rows.columns)
     return (
-        parts.withColumn("_row", F.row_number().over(within))
-        .join(first, [shard, "_part"])
-        .select(*rows.columns, (F.col("_first") + F.col("_row") - 1).cast("long").alias(slot))
+        parts.withColumn(row, F.row_number().over(within))
+        .join(first, [shard, part])
+        .select(*[c for c in rows.columns if c != slot], (F.col(start) + F.col(row) - 1).cast("long").alias(slot))
     )

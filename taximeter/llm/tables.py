@@ -41,3 +41,14 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     target = fresh_folder(rows.sparkSession, name)
     rows.write.parquet(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(target)
+
+
+def unused(rows: DataFrame, *names: str) -> list[str]:
+    """Names for helper columns: the given ones, each with underscores before it until the rows have no such column."""
+    taken = {c.lower() for c in rows.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        free.append(name)
+    return free

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taximeter.llm.tables import unused
+
 LEAF = 64  # pre-tokens
 CONTEXT = 8  # characters; where a pre-token ends depends on at most three after it
 # The split of the byte-level vocabularies: contractions, words, numbers, signs and white space.
@@ -149,7 +151,7 @@ TREE = T.StructType(
 
 
 def with_trees(rows: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
-    """Add each text's tree (``leaf_chars``, ``leaf_tokens``) and its ``n_tokens``."""
+    """Add each text's tree (``leaf_chars``, ``leaf_tokens``) and its ``n_tokens``; columns of these names are replaced."""
     ranks = _read(ranks_file)
 
     @F.pandas_udf(TREE)
@@ -158,7 +160,9 @@ def with_trees(rows: DataFrame, ranks_file: str, text: str = "text") -> DataFram
         return pd.DataFrame([sizes.leaves(t or "") for t in texts], columns=TREE.names)
 
     total = F.aggregate("leaf_tokens", F.lit(0).cast("long"), lambda n, x: n + x)
-    return rows.withColumn("_tree", leaves(text)).select(*rows.columns, "_tree.*").withColumn("n_tokens", total)
+    kept = [c for c in rows.columns if c not in {*TREE.names, "n_tokens"}]
+    (tree,) = unused(rows, "_tree")
+    return rows.withColumn(tree, leaves(text)).select(*kept, f"{tree}.*").withColumn("n_tokens", total)
 
 
 EDITED = T.StructType([T.StructField("text", T.StringType()), *TREE.fields, T.StructField("n_tokens", T.LongType()), T.StructField("n_resplit", T.LongType())])
