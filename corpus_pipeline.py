@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taximeter.llm import decontamination, jobs, near_duplicates, pieces, secret_scan, toxicity
-from taximeter.llm.tables import read_table, stored
+from taximeter.llm.tables import read_table, stored, unused
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the toxicity score clears."""
     model = jobs.toxicity_model(spark, folder)
-    scored = docs.withColumn("_score", toxicity.toxicity("text", model))
-    return scored.where(F.col("_score") < jobs.TOXIC).select(docs.columns)
+    (score,) = unused(docs, "_score")
+    scored = docs.withColumn(score, toxicity.toxicity("text", model))
+    return scored.where(F.col(score) < jobs.TOXIC).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,9 +29,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that hold no passage of a benchmark text."""
-    keyed = docs.withColumn("_key", near_duplicates.text_key(F.col("text")))
-    leaks = decontamination.find_overlaps(keyed, read_table(spark, folder, "benchmark"), ["_key"])
-    return keyed.join(leaks.select("_key").distinct(), "_key", "left_anti").select(docs.columns)
+    (key,) = unused(docs, "_key")
+    keyed = docs.withColumn(key, near_duplicates.text_key(F.col("text")))
+    leaks = decontamination.find_overlaps(keyed, read_table(spark, folder, "benchmark"), [key])
+    return keyed.join(leaks.select(key).distinct(), key, "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
