@@ -14,7 +14,9 @@ places on: a table of fixed size tells where these two can be a pair of the
 benchmark, and only there are seeds taken. A second table then drops the seeds
 that cannot match before the join: what is shuffled follows the number of likely
 hits, not the size of the corpus. With a benchmark too large for the tables more
-seeds pass; the join decides.
+seeds pass; the join decides. Benchmark texts often repeat a passage: documents
+are compared with each distinct passage once, and with its texts only joined to
+name them.
 
 Short benchmark texts have few places for a seed, so they also get seeds that
 compare three words only. Null and empty texts overlap with nothing, and neither
@@ -34,6 +36,7 @@ LONG_MASKS, SHORT, SHORTEST = 3, 12, 5
 SPAN = max(max(m) for m in MASKS) + 1
 WINDOW = 13
 LEAST = 0.8
+PASSAGE = ["mask", "hash", "_passage"]
 PAIR_BITS, SEED_BITS = 20, 22
 
 
@@ -85,7 +88,7 @@ def around(words: Column, at: Column) -> Column:
 
 
 def benchmark_seeds(benchmark: DataFrame, item: str, text: str) -> DataFrame:
-    """Every seed of the benchmark with the words around it."""
+    """Every seed of the benchmark with the words around it; ``_passage`` is their hash."""
     words = F.col("_words")
     texts = benchmark.select(item, word_hashes(F.col(text)).alias("_words")).distinct()
     long_enough = texts.where(F.size(words) >= SHORTEST)
@@ -97,18 +100,18 @@ def benchmark_seeds(benchmark: DataFrame, item: str, text: str) -> DataFrame:
     )
     spans = F.array(*[F.lit(max(m)) for m in MASKS])
     fitting = (F.col("_at") + F.get(spans, F.col("mask")) < F.col("_n")) & ((F.col("mask") < LONG_MASKS) | (F.col("_n") < SHORT))
-    return seeds.where(fitting).drop("_n", "_at")
+    # The hash function skips nulls, so places beyond the text count as 0.
+    passage = F.xxhash64("_needed", F.transform("_item_words", lambda w: F.coalesce(w, F.lit(0).cast("long"))))
+    return seeds.where(fitting).withColumn("_passage", passage).drop("_n", "_at")
 
 
-def find_overlaps(
-    documents: DataFrame, benchmark: DataFrame, keep: list[str], item: str = "item_id", text: str = "text"
-) -> DataFrame:
-    """Benchmark texts that documents overlap with: one row for each ``keep`` values and item.
+def passage_hits(documents: DataFrame, benchmark: DataFrame, seeds: DataFrame, keep: list[str], text: str) -> DataFrame:
+    """The benchmark passages (``mask``, ``hash`` and ``_passage``) that documents overlap with.
 
-    ``n_equal`` is the most equal words found in a window and ``first_word`` the
-    place in the document of the first seed (words from 0).
+    A passage is a seed with the words around it, whichever texts hold it.
+    ``_best`` is the most equal words in a window around the seed.
     """
-    seeds = benchmark_seeds(benchmark, item, text)
+    passages = seeds.select(*PASSAGE, "_needed", "_item_words").dropDuplicates(PASSAGE)
     own = benchmark.select(word_hashes(F.col(text)).alias("_words"))
     pairs = own.select(F.explode(F.transform("_words", lambda _, at: pair_at(F.col("_words"), at))).alias("hash"))
 
@@ -131,10 +134,24 @@ def find_overlaps(
     bits = F.aggregate(equal, F.lit(0).cast("long"), lambda n, x: n * 2 + x)
     windows = lambda b: [F.bit_count(F.shiftright(b, i).bitwiseAND(F.lit((1 << WINDOW) - 1))) for i in range(SPAN + WINDOW - 1)]
     best = F.get(F.transform(F.array(bits), lambda b: F.greatest(*windows(b))), F.lit(0))
-    return (
-        found.join(seeds, ["mask", "hash"])
-        .withColumn("_best", best)
-        .where(F.col("_best") >= F.col("_needed"))
-        .groupBy(*keep, item)
-        .agg(F.max("_best").alias("n_equal"), F.min("at").alias("first_word"))
-    )
+    compared = found.join(passages, ["mask", "hash"]).withColumn("_best", best)
+    return compared.where(F.col("_best") >= F.col("_needed")).select(*keep, *PASSAGE, "_best", "at")
+
+
+def find_overlaps(
+    documents: DataFrame, benchmark: DataFrame, keep: list[str], item: str = "item_id", text: str = "text"
+) -> DataFrame:
+    """Benchmark texts that documents overlap with: one row for each ``keep`` values and item.
+
+    ``n_equal`` is the most equal words found in a window and ``first_word`` the
+    place in the document of the first seed (words from 0).
+    """
+    seeds = benchmark_seeds(benchmark, item, text)
+    hits = passage_hits(documents, benchmark, seeds, keep, text)
+    named = hits.join(seeds.select(item, *PASSAGE).distinct(), PASSAGE)
+    return named.groupBy(*keep, item).agg(F.max("_best").alias("n_equal"), F.min("at").alias("first_word"))
+
+
+def overlapping(documents: DataFrame, benchmark: DataFrame, keep: list[str], item: str = "item_id", text: str = "text") -> DataFrame:
+    """The distinct ``keep`` values of the documents that overlap with any benchmark text, without naming the texts."""
+    return passage_hits(documents, benchmark, benchmark_seeds(benchmark, item, text), keep, text).select(*keep).distinct()
