@@ -31,8 +31,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Keep the documents that hold no passage of a benchmark text."""
     (key,) = unused(docs, "_key")
     keyed = docs.withColumn(key, near_duplicates.text_key(F.col("text")))
-    leaks = decontamination.find_overlaps(keyed, read_table(spark, folder, "benchmark"), [key])
-    return keyed.join(leaks.select(key).distinct(), key, "left_anti").select(docs.columns)
+    leaks = decontamination.overlapping(keyed, read_table(spark, folder, "benchmark"), [key])
+    return keyed.join(leaks, key, "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
