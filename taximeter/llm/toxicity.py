@@ -14,13 +14,16 @@ choose the words and word beginnings of a linear classifier and train it; the
 classifier scores every text.
 
 The model is fitted on at most ``rows`` labelled texts, chosen by a hash of the
-id, so fitting costs the same for any corpus. Scoring reads every whole text;
+id, so fitting costs the same for any corpus. Only the distinct words of these
+texts are gathered, so a very long text adds its vocabulary and not its length.
+Scoring reads every whole text;
 a null or empty text gets the score of a text without evidence.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -28,6 +31,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ROWS = 5_000
 FOLDS = 5
@@ -38,6 +42,10 @@ WRONG = (0.002, 0.01)  # the shares of clean texts that voters may call toxic; t
 INSULTS = frozenset("idiot idiots moron morons stupid dumb loser losers scum trash garbage pathetic worthless disgusting clown jerk fool creep ugly".split())
 
 
+def distinct_words(text: str | None) -> set[str]:
+    return set(WORD.findall((text or "").lower()))
+
+
 def features(word: str) -> list[str]:
     """The whole word and its beginnings, each after its length."""
     return [f"0{word}", *[f"{n}{word[:n]}" for n in STEMS if len(word) >= n]]
@@ -78,7 +86,7 @@ class Scorer(dict):
         return weight
 
     def score(self, text: str) -> float:
-        words = set(WORD.findall(text.lower()))
+        words = distinct_words(text)
         evidence = sum(map(self.__getitem__, words)) / max(1, len(words)) ** 0.5
         total = self.model.bias + self.model.per_word * np.log1p(max(1, len(words))) + evidence
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
@@ -114,17 +122,19 @@ def log_odds(feat: np.ndarray, row: np.ndarray, toxic: np.ndarray, counted: np.n
     return np.where(bad < 3.5, 0, odds)
 
 
-def fit(texts: list[str], toxic: list[int], rounds: int = 400) -> ToxicityModel:
-    """Fit the voters, the label model and the classifier on labelled texts; without any, no text is toxic."""
-    toxic, n = np.asarray(toxic, dtype=float), len(texts)
+def fit(vocabularies: list[Collection[str]], toxic: list[int], rounds: int = 400) -> ToxicityModel:
+    """Fit the voters, the label model and the classifier on the distinct words of labelled texts.
+
+    Without any, no text is toxic.
+    """
+    toxic, n = np.asarray(toxic, dtype=float), len(vocabularies)
     if not n:
         return ToxicityModel({}, -2.0, 0.0)
     ids, size, known = FeatureIds(), np.ones(n), np.zeros(n)
     feats, counts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
     lengths = np.zeros(n, dtype=np.int64)
-    for i, text in enumerate(texts):
-        words = set(WORD.findall(text.lower()))
-        size[i], known[i] = max(1, len(words)), len(words & INSULTS)
+    for i, words in enumerate(vocabularies):
+        size[i], known[i] = max(1, len(words)), len(INSULTS.intersection(words))
         own, count = np.unique(np.fromiter(chain.from_iterable(map(ids.__getitem__, words)), dtype=np.int32), return_counts=True)
         feats.append(own)
         counts.append(count)
@@ -171,18 +181,25 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 400) -> ToxicityModel:
     return ToxicityModel({names[f]: float(w) for f, w in zip(chosen, weights)}, float(extra[0]), float(extra[1]), accuracy)
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def vocabulary(texts: pd.Series) -> pd.Series:
+    """Each text's distinct words, in order."""
+    return texts.map(lambda t: sorted(distinct_words(t)))
+
+
 def fit_model(documents: DataFrame, labels: DataFrame, rows: int = ROWS, text: str = "text") -> ToxicityModel:
     """Fit on at most ``rows`` of the labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). The ids are chosen first,
-    so only the chosen texts are ever moved. Rows without an id, a label or a
+    so only the words of chosen texts are ever moved. Rows without an id, a label or a
     text are left out.
     """
     usable = labels.select("doc_id", F.col("toxic").alias("_toxic")).dropna().dropDuplicates(["doc_id"])
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     sample = documents.select("doc_id", F.col(text).alias("_text")).dropna().join(F.broadcast(chosen), "doc_id")
-    found = sample.dropDuplicates(["doc_id"]).orderBy("doc_id").select("_text", "_toxic").collect()
-    return fit([r["_text"] for r in found], [r["_toxic"] for r in found])
+    words = sample.select("doc_id", vocabulary("_text").alias("_words"), "_toxic")
+    found = words.dropDuplicates(["doc_id"]).orderBy("doc_id").select("_words", "_toxic").collect()
+    return fit([r["_words"] for r in found], [r["_toxic"] for r in found])
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
