@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,7 @@ from taximeter.schemas import MART_NAMES, RAW_TRIP_SCHEMA
 from taximeter.sinks.exports import write_csv
 from taximeter.sources import landing, tables
 from taximeter.sources.paged import PagedTripSource, time_slices
+from tests.records import records
 from tests.support import data_dir, diff, spark_rows
 
 
@@ -171,3 +173,9 @@ def test_partitioned_jdbc_read(spark):
     back = jdbc.read_table(spark, url, "daily", partition_column="total_trips", bounds=("0", "100"), partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert back.count() == daily.count()
+
+
+def test_landed_files_are_compressed(spark, scratch):
+    landing.land_records(records(spark, {"trip_id": "a"}), f"{scratch}/compressed")
+    files = [p for p in Path(f"{scratch}/compressed").rglob("part-*")]
+    assert files and all(p.name.endswith(".json.gz") for p in files)
