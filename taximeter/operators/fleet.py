@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taximeter.functions.packing import packed
 from taximeter.operators.analysis import complete_window
 from taximeter.operators.marts import OUTSIDE_CITY, clean
 
@@ -50,7 +51,7 @@ def idle_taxis(trips: DataFrame) -> DataFrame:
     start and duration.
     """
     start = F.col("trip_start_timestamp")
-    known = trips.where(clean() & F.col("taxi_id").isNotNull() & start.isNotNull())
+    known = trips.where(clean() & F.col("taxi_id").isNotNull() & start.isNotNull()).withColumn("taxi_id", packed(F.col("taxi_id")))
     hour = hour_number(F.col("trip_date"), F.col("trip_hour"))
     into_hour = F.minute(start) * 60 + F.date_part(F.lit("SECOND"), start)
     last = F.ceil((into_hour + F.greatest(F.coalesce("trip_seconds", F.lit(0)), F.lit(0))) / 3600) - 1
