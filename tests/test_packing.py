@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from taximeter.functions.packing import packed, rebalanced, unpacked
 from taximeter.operators import marts
+from taximeter.operators.staging import stage_trips
 from taximeter.sources import landing
 from tests.records import records
 
@@ -41,3 +42,13 @@ def test_runs_landed_as_parquet_are_read_back(spark, scratch, monkeypatch):
     back = landing.read_runs(spark, f"{scratch}/landing")
     assert back.columns == runs[0].columns
     assert sorted(map(repr, back.collect())) == sorted(map(repr, runs[0].union(runs[1]).collect()))
+
+
+def test_measures_are_not_shuffled_for_each_taxi(spark):
+    trips = stage_trips(records(spark, *[{"trip_id": str(i), "taxi_id": f"cab{i % 3}"} for i in range(6)], {"trip_id": "x", "taxi_id": None}))
+    for build in (marts.daily_kpis, marts.hourly_kpis, marts.zone_kpis):
+        mart = build(trips)
+        row = mart.first()
+        assert (row["total_trips"], row["active_taxis"], row["total_fare"]) == (7, 3, 7 * trips.first()["fare"])
+        # The plan has a row for each taxi and, apart from these, one with the measures.
+        assert "Expand" in mart._jdf.queryExecution().optimizedPlan().toString()
