@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taximeter.operators.marks import marks, split
 from taximeter.operators.staging import drop_geojson, first_per_trip, type_trips, with_derived, within_window
 from taximeter.plans.loading import ntz, refresh_dated_marts, typed_facts
 from taximeter.schemas import FEED_ORDER
@@ -30,6 +31,13 @@ def latest_trips(records: DataFrame) -> DataFrame:
     return with_derived(type_trips(last)).select(*typed_facts())
 
 
+def stored_versions(facts: DatedTable, latest: DataFrame) -> DataFrame:
+    """The stored rows of the given trips, and perhaps a few others, found without a shuffle of all trips of their dates."""
+    hashed = F.xxhash64(facts.key)
+    stored = facts.read(facts.dates_of(facts.stored_keys(latest)))
+    return split(stored, hashed, marks(latest, hashed))[1]
+
+
 def reload_window(
     facts: DatedTable, records: DataFrame, start: datetime, end: datetime, mart: Callable[[str], KeyedTable] | None = None
 ) -> list[str]:
@@ -43,11 +51,10 @@ def reload_window(
     scratch = lambda name: VersionedTable(spark, f"{facts.path}/reloads/{name}", facts.schema)
     latest, changed = scratch("latest"), scratch("changed")
     latest.write_version(within_window(latest_trips(records), ntz(start), ntz(end)))
-    stored = facts.read(facts.dates_of(facts.stored_keys(latest.read())))
-    changed.write_version(latest.read().subtract(stored))  # null equals null here
+    changed.write_version(latest.read().subtract(stored_versions(facts, latest.read())), partition_by=[facts.date])  # null equals null here
     if changed.read().isEmpty():
         return []
-    dates = facts.merge(changed.read(), wins=F.lit(True)).dates
+    dates = facts.merge(changed.read(), wins=F.lit(True), by_date=True).dates
     if mart is not None:
         refresh_dated_marts(facts, mart, dates)
     return dates

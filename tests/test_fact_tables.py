@@ -67,6 +67,13 @@ def test_a_reload_replaces_only_what_changed(spark, scratch, facts):
     assert reload.reload_window(facts, later, START, END, mart) == [] and facts.log.names() == names
 
 
+def test_a_reload_compares_only_the_trips_it_was_given(spark, facts):
+    busy = [at("2026-04-02", trip_id=f"other {i}") for i in range(20)]
+    facts.merge(loading.fact_rows(stage_trips(records(spark, *busy))))
+    latest = facts.read().where("trip_id = 'a'")
+    assert [r["trip_id"] for r in reload.stored_versions(facts, latest).collect()] == ["a"]
+
+
 def test_missing_distances_of_an_older_table_are_no_outliers(spark, scratch):
     source = [c for c in FACT_COLUMNS if c in loading.SOURCE_COLUMNS]
     trips = stage_trips(records(spark, {"trip_id": "a", "trip_miles": None}, {"trip_id": "b", "trip_miles": "101"})).select(*source)
