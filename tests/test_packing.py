@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from taximeter.functions.packing import packed, rebalanced, unpacked
 from taximeter.operators import marts
 from taximeter.operators.staging import stage_trips
+from taximeter.sinks.store import VersionedTable
 from taximeter.sources import landing
 from tests.records import records
 
@@ -52,3 +55,12 @@ def test_measures_are_not_shuffled_for_each_taxi(spark):
         assert (row["total_trips"], row["active_taxis"], row["total_fare"]) == (7, 3, 7 * trips.first()["fare"])
         # The plan has a row for each taxi and, apart from these, one with the measures.
         assert "Expand" in mart._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_file_holds_each_of_many_taxis_once(spark, scratch):
+    # Made-up ids, as long as the feed's: 10,000 taxis with four trips each.
+    taxis = spark.range(40_000, numPartitions=1).select(F.sha2((F.col("id") % 10_000).cast("string"), 512).alias("taxi_id"))
+    table = VersionedTable(spark, f"{scratch}/taxis")
+    stored = sum(file.stat().st_size for file in Path(table.write_version(taxis)).glob("*.parquet"))
+    assert stored < 2 * 10_000 * 64
+    assert table.read().distinct().count() == 10_000
