@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taximeter.functions.packing import packed, unpacked
+
 MEANINGS = {
     "trip_id": "Identifier of the trip in the feed; one row each",
     "taxi_id": "Identifier of the taxi",
@@ -41,22 +43,23 @@ def data_dictionary(facts: DataFrame) -> DataFrame:
     Every value becomes a row with its column's number, and equal ones are
     counted together before the shuffle, so distinct values are exact for all
     columns in one pass. Null and each value are one group, however common.
+    Texts are shuffled packed, as most of them are ids.
     """
 
     def cell(position: int, field: T.StructField) -> Column:
         value, kind = F.col(field.name), field.dataType
         number = value + F.lit(0.0) if isinstance(kind, T.DoubleType) else value  # one zero, not two
-        is_number, is_time = isinstance(kind, T.NumericType), isinstance(kind, (T.DateType, T.TimestampNTZType))
-        parts = {"position": F.lit(position), "value": number.cast("string"), "number": number if is_number else F.lit(None), "time": value if is_time else F.lit(None)}
-        types = {"position": "int", "value": "string", "number": "double", "time": "timestamp_ntz"}
+        is_number, is_time, is_text = (isinstance(kind, k) for k in (T.NumericType, (T.DateType, T.TimestampNTZType), T.StringType))
+        parts = {"position": F.lit(position), "value": packed(value) if is_text else number.cast("string"), "number": number if is_number else F.lit(None), "time": value if is_time else F.lit(None)}
+        types = {"position": "int", "value": "binary", "number": "double", "time": "timestamp_ntz"}
         parts = {name: part.cast(types[name]) for name, part in parts.items()}
-        return F.struct(*[part.alias(name) for name, part in parts.items()], F.lit(isinstance(kind, T.StringType)).alias("is_text"))
+        return F.struct(*[part.alias(name) for name, part in parts.items()], F.lit(is_text).alias("is_text"))
 
     cells = F.array(*[cell(i, f) for i, f in enumerate(facts.schema, 1)])
     values = facts.select(F.inline(cells)).groupBy("position", "value").agg(
         F.count(F.lit(1)).alias("n"), F.min("number").alias("number"), F.min("time").alias("time"), F.bool_or("is_text").alias("is_text")
     )
-    length = F.when(F.col("is_text"), F.length("value"))
+    length = F.when(F.col("is_text"), F.length(unpacked(F.col("value"))))
     ranges = {"number": F.col("number"), "time": F.col("time"), "length": length}
     found = values.groupBy("position").agg(
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),

@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from taximeter.functions.packing import packed, rebalanced, unpacked
-from taximeter.operators import marts
+from taximeter.operators import dictionary, marts
 from taximeter.operators.staging import stage_trips
 from taximeter.sinks.store import VersionedTable
 from taximeter.sources import landing
@@ -64,3 +64,11 @@ def test_a_file_holds_each_of_many_taxis_once(spark, scratch):
     stored = sum(file.stat().st_size for file in Path(table.write_version(taxis)).glob("*.parquet"))
     assert stored < 2 * 10_000 * 64
     assert table.read().distinct().count() == 10_000
+
+
+def test_the_dictionary_shuffles_packed_texts_and_measures_them_whole(spark):
+    rows = spark.createDataFrame([(t,) for t in [*TEXTS, *TEXTS]], "trip_id string")
+    described = dictionary.data_dictionary(rows)
+    row = described.first()
+    assert (row["nulls"], row["distinct_values"], row["min_length"], row["max_length"]) == (2, len(TEXTS) - 1, 0, 40)
+    assert "unhex" in described._jdf.queryExecution().optimizedPlan().toString()
