@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taximeter.sinks import dated
 from taximeter.sinks.dated import DatedTable
+from taximeter.sinks.store import OPEN_FILES, partitioned_write
 
 SCHEMA = T.StructType(
     [T.StructField("trip_id", T.StringType()), T.StructField("trip_date", T.DateType())]
@@ -95,3 +97,20 @@ def test_compaction_joins_the_files_of_busy_dates(spark, table):
     assert content(table.read()) == before and len(table.manifest()["dates"]["2026-03-01"]) == 1
     assert set(content(table.stored_keys(table.read()).withColumn("fare", F.lit(0)))) == set(before)
     assert os.path.isdir(f"{table.path}/data")
+
+
+@pytest.mark.parametrize("by_date", [True, False])
+def test_dates_are_written_without_a_sort(spark, scratch, monkeypatch, by_date):
+    used, before = [], spark.conf.get(OPEN_FILES)
+
+    def write(df, *args, **options):
+        used.append(int(spark.conf.get(OPEN_FILES)))
+        return partitioned_write(df, *args, **options)
+
+    monkeypatch.setattr(dated, "partitioned_write", write)
+    # More dates in a task than files are kept open.
+    days = [(f"{day}{trip}", date(2026, 3, day), day, trip) for trip in "ab" for day in range(1, 31)]
+    made = DatedTable(spark, f"{scratch}/days", SCHEMA)
+    made.commit(rows(spark, *[(key, day, fare, 0) for key, day, fare, _ in days]).coalesce(1), by_date=by_date)
+    assert content(made.read()) == {key: (day, fare) for key, day, fare, _ in days}
+    assert used and min(used) > 0 and spark.conf.get(OPEN_FILES) == before
